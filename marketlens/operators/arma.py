@@ -1,0 +1,307 @@
+"""Small ARMA estimation and forecasting routines for one short series.
+
+These run inside grouped Spark jobs (one group per series, candidate order
+or forecast origin), on at most a few thousand daily values, with NumPy
+only.  Estimation is conditional least squares: a Hannan-Rissanen start
+(a long autoregression supplies residual estimates, then one least-squares
+regression on lagged values and lagged residuals) refined by damped
+Gauss-Newton steps on the conditional sum of squares.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+Z_95 = 1.959963984540054  # two-sided 95% quantile of the standard normal
+
+
+@dataclass
+class ArmaFit:
+    p: int
+    q: int
+    mean: float
+    ar: list[float]
+    ma: list[float]
+    sigma2: float
+    loglik: float
+    n_used: int
+    converged: bool
+    residuals: np.ndarray = field(repr=False, default=None)
+
+    @property
+    def n_params(self) -> int:
+        return self.p + self.q + 1 + (1 if self.mean != 0.0 else 0)
+
+    @property
+    def aic(self) -> float:
+        return -2.0 * self.loglik + 2.0 * self.n_params
+
+    @property
+    def aicc(self) -> float:
+        k, n = self.n_params, self.n_used
+        return self.aic + (2.0 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else math.inf)
+
+
+def _inverse_ma_response(ma, n: int) -> np.ndarray:
+    """First ``n`` terms of the impulse response of 1 / (1 + ma_1 B + ... + ma_q B^q)."""
+    h = [0.0] * n
+    if n:
+        h[0] = 1.0
+    q = len(ma)
+    coeffs = [float(m) for m in ma]
+    for t in range(1, n):
+        acc = 0.0
+        for j in range(min(q, t)):
+            acc -= coeffs[j] * h[t - j - 1]
+        h[t] = acc
+        if t > 50 and abs(acc) < 1e-14 and abs(h[t - 1]) < 1e-14:
+            break
+    return np.asarray(h)
+
+
+def _filter(cols: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Apply the causal filter with impulse response ``h`` to each column."""
+    n = cols.shape[0]
+    return np.column_stack([np.convolve(cols[:, c], h)[:n] for c in range(cols.shape[1])])
+
+
+def _shift(v: np.ndarray, k: int) -> np.ndarray:
+    out = np.zeros_like(v)
+    out[k:] = v[:len(v) - k]
+    return out
+
+
+def css_residuals(x: np.ndarray, ar, ma, start: int) -> np.ndarray:
+    """Residuals e_t = x_t - sum ar_i x_{t-i} - sum ma_j e_{t-j} for t >= start (zeros before)."""
+    n = len(x)
+    w = np.array(x, dtype=float)
+    for i, a in enumerate(ar):
+        w -= a * _shift(x, i + 1)
+    w[:start] = 0.0
+    return _filter(w[:, None], _inverse_ma_response(ma, n))[:, 0]
+
+
+def _css_jacobian(x: np.ndarray, e: np.ndarray, p: int, q: int, ma, start: int) -> np.ndarray:
+    """Derivatives of the residuals: -(1/theta(B)) applied to lagged x and lagged e."""
+    n = len(x)
+    cols = []
+    for i in range(1, p + 1):
+        v = _shift(x, i)
+        v[:start] = 0.0
+        cols.append(-v)
+    for j in range(1, q + 1):
+        cols.append(-_shift(e, j))
+    return _filter(np.column_stack(cols), _inverse_ma_response(ma, n))
+
+
+def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
+    return np.column_stack([x[start - i - 1:len(x) - i - 1] for i in range(lags)]) \
+        if lags else np.empty((len(x) - start, 0))
+
+
+def _hannan_rissanen(x: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    n = len(x)
+    if q == 0:
+        if p == 0:
+            return np.zeros(0), np.zeros(0)
+        X = _lagged(x, p, p)
+        coef, *_ = np.linalg.lstsq(X, x[p:], rcond=None)
+        return coef, np.zeros(0)
+    long_order = min(max(p + q + 2, int(round(math.log(n) ** 2))), max(1, n // 4))
+    X = _lagged(x, long_order, long_order)
+    coef, *_ = np.linalg.lstsq(X, x[long_order:], rcond=None)
+    e = np.zeros(n)
+    e[long_order:] = x[long_order:] - X @ coef
+    start = long_order + max(p, q)
+    if n - start <= p + q + 1:
+        return np.zeros(p), np.zeros(q)
+    design = np.column_stack([_lagged(x, p, start), _lagged(e, q, start)])
+    coef2, *_ = np.linalg.lstsq(design, x[start:], rcond=None)
+    return coef2[:p], coef2[p:]
+
+
+def _invertible(ma) -> bool:
+    if len(ma) == 0:
+        return True
+    roots = np.roots(np.r_[list(reversed(ma)), 1.0])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
+def _stationary(ar) -> bool:
+    if len(ar) == 0:
+        return True
+    roots = np.roots(np.r_[-np.asarray(list(reversed(ar))), 1.0])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
+def fit_arma(values, p: int, q: int, include_mean: bool = False,
+             max_iter: int = 25, tol: float = 1e-8) -> ArmaFit:
+    """Fit ARMA(p, q) by conditional least squares; never raises on bad input."""
+    x0 = np.asarray(values, dtype=float)
+    x0 = x0[np.isfinite(x0)]
+    n = len(x0)
+    mean = float(x0.mean()) if include_mean and n else 0.0
+    x = x0 - mean
+    k = p + q
+    if n <= k + 2:
+        return ArmaFit(p, q, mean, [math.nan] * p, [math.nan] * q, math.nan, math.nan, n,
+                       False, np.zeros(n))
+    ar, ma = _hannan_rissanen(x, p, q)
+    if not (_invertible(ma) and _stationary(ar)):
+        ar, ma = np.zeros(p), np.zeros(q)
+    theta = np.r_[ar, ma]
+    start = p
+
+    def sse_of(th):
+        r = css_residuals(x, th[:p], th[p:], start)[start:]
+        s = float(r @ r)
+        return (s if math.isfinite(s) else math.inf), r
+
+    sse, r = sse_of(theta)
+    converged = k == 0
+    for _ in range(max_iter if k else 0):
+        full = css_residuals(x, theta[:p], theta[p:], start)
+        jac = _css_jacobian(x, full, p, q, theta[p:], start)[start:]
+        try:
+            delta, *_ = np.linalg.lstsq(jac, -r, rcond=None)
+        except np.linalg.LinAlgError:
+            break
+        lam, improved = 1.0, False
+        while lam > 1e-4:
+            cand = theta + lam * delta
+            if _invertible(cand[p:]):
+                c_sse, c_r = sse_of(cand)
+                if c_sse < sse:
+                    improved = True
+                    break
+            lam /= 2.0
+        if not improved:
+            converged = True
+            break
+        rel = (sse - c_sse) / max(sse, 1e-300)
+        theta, sse, r = cand, c_sse, c_r
+        if rel < tol:
+            converged = True
+            break
+    n_used = n - start
+    sigma2 = sse / n_used
+    loglik = -0.5 * n_used * (math.log(2 * math.pi * sigma2) + 1.0) if sigma2 > 0 else math.nan
+    resid = css_residuals(x, theta[:p], theta[p:], start)
+    return ArmaFit(p, q, mean, [float(v) for v in theta[:p]], [float(v) for v in theta[p:]],
+                   float(sigma2), float(loglik), n_used, bool(converged), resid)
+
+
+def psi_weights(ar, ma, h: int) -> np.ndarray:
+    """First ``h`` weights of the MA(infinity) form (psi_0 = 1)."""
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        acc = ma[j - 1] if j - 1 < len(ma) else 0.0
+        for i in range(min(j, len(ar))):
+            acc += ar[i] * psi[j - i - 1]
+        psi[j] = acc
+    return psi
+
+
+def forecast(values, fit: ArmaFit, h: int, z: float = Z_95):
+    """Mean forecasts and normal prediction intervals for steps 1..h."""
+    x = np.asarray(values, dtype=float)
+    x = x[np.isfinite(x)] - fit.mean
+    e = list(fit.residuals) if fit.residuals is not None else [0.0] * len(x)
+    hist, eh = list(x), list(e)
+    out = []
+    for step in range(1, h + 1):
+        acc = 0.0
+        t = len(hist)
+        for i, a in enumerate(fit.ar):
+            acc += a * hist[t - i - 1]
+        for j, m in enumerate(fit.ma):
+            idx = t - j - 1
+            if idx < len(eh) and idx >= 0:
+                acc += m * eh[idx]
+        hist.append(acc)
+        eh.append(0.0)
+        out.append(acc + fit.mean)
+    psi = psi_weights(fit.ar, fit.ma, h)
+    se = np.sqrt(fit.sigma2 * np.cumsum(psi ** 2))
+    return [(s + 1, out[s], out[s] - z * se[s], out[s] + z * se[s]) for s in range(h)]
+
+
+def kpss_level(values, lags: int | None = None) -> float:
+    """KPSS statistic for level stationarity with Bartlett-weighted long-run variance."""
+    x = np.asarray(values, dtype=float)
+    x = x[np.isfinite(x)]
+    n = len(x)
+    if n < 3:
+        return math.nan
+    e = x - x.mean()
+    s = np.cumsum(e)
+    if lags is None:
+        lags = int(math.trunc(4.0 * (n / 100.0) ** 0.25))
+    lrv = float(e @ e) / n
+    for j in range(1, lags + 1):
+        w = 1.0 - j / (lags + 1.0)
+        lrv += 2.0 * w * float(e[j:] @ e[:-j]) / n
+    return float((s @ s) / (n * n * lrv)) if lrv > 0 else math.nan
+
+
+#: 5% critical value of the KPSS level-stationarity statistic.
+KPSS_CRITICAL_5PCT = 0.463
+
+
+def adf_regression(values, lags: int):
+    """Dickey-Fuller t-ratio with constant and trend and ``lags`` lagged differences.
+
+    Regresses dx_t on 1, t, x_{t-1}, dx_{t-1}..dx_{t-lags} for t = lags+2..n
+    (1-based) and returns the coefficient of x_{t-1} over its standard error,
+    or NaN when the regression has no residual degrees of freedom.
+    """
+    x = np.asarray(values, dtype=float)
+    n = len(x)
+    dx = np.diff(x)                      # dx[i] = x[i+1] - x[i]; 0-based x
+    rows = []
+    y = []
+    for t in range(lags + 1, n):         # 0-based t <=> 1-based t+1 = lags+2..n
+        row = [1.0, float(t + 1), x[t - 1]]
+        row += [dx[t - 1 - j] for j in range(1, lags + 1)]
+        rows.append(row)
+        y.append(dx[t - 1])
+    X, Y = np.asarray(rows), np.asarray(y)
+    if len(Y) <= X.shape[1]:
+        return math.nan
+    xtx = X.T @ X
+    if np.linalg.matrix_rank(xtx) < X.shape[1]:
+        return math.nan
+    beta = np.linalg.solve(xtx, X.T @ Y)
+    resid = Y - X @ beta
+    s2 = float(resid @ resid) / (len(Y) - X.shape[1])
+    cov = s2 * np.linalg.inv(xtx)
+    se = math.sqrt(cov[2, 2]) if cov[2, 2] > 0 else math.nan
+    return float(beta[2] / se) if se and math.isfinite(se) else math.nan
+
+
+# Published Dickey-Fuller critical values for the regression with constant and
+# trend (Fuller, 1976): rows are sample sizes, columns the lower-tail
+# probabilities below.
+DF_TREND_SIZES = [25, 50, 100, 250, 500, 100000]
+DF_TREND_PROBS = [0.01, 0.025, 0.05, 0.10, 0.90, 0.95, 0.975, 0.99]
+DF_TREND_TABLE = [
+    [-4.38, -3.95, -3.60, -3.24, -1.14, -0.80, -0.50, -0.15],
+    [-4.15, -3.80, -3.50, -3.18, -1.19, -0.87, -0.58, -0.24],
+    [-4.04, -3.73, -3.45, -3.15, -1.22, -0.90, -0.62, -0.28],
+    [-3.99, -3.69, -3.43, -3.13, -1.23, -0.92, -0.64, -0.31],
+    [-3.98, -3.68, -3.42, -3.13, -1.24, -0.93, -0.65, -0.32],
+    [-3.96, -3.66, -3.41, -3.12, -1.25, -0.94, -0.66, -0.33],
+]
+
+
+def adf_p_value(stat: float, n: int) -> float:
+    """Table p-value of a trend-case ADF statistic, limited to 0.01-0.99."""
+    if stat is None or not math.isfinite(stat):
+        return math.nan
+    table = np.asarray(DF_TREND_TABLE)
+    crit = np.array([np.interp(n, DF_TREND_SIZES, table[:, j]) for j in range(table.shape[1])])
+    return float(np.interp(stat, crit, DF_TREND_PROBS))
