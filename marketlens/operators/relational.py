@@ -7,11 +7,11 @@ buckets, and top-k by Spark's ordered limit.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based ``rank`` column.
@@ -52,8 +52,11 @@ def dense_codes(values: DataFrame, column: str, code_col: str = "code",
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     if partitions is None:
         partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(values.sparkSession)  # registers a checkpoint folder when none is set
+    # Range bounds come from a sample: checkpoint so that the numbering and
+    # the partition sizes are computed from one and the same split.
     ranged = (distinct.repartitionByRange(partitions, column)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -126,8 +129,3 @@ def chronological_split(df: DataFrame, keys: list[str], pos: str = "pos",
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     cut = F.floor(n * F.lit(train_fraction))
     return df.withColumn(out, F.when(F.col(pos) <= cut, "train").otherwise("test"))
-
-
-def bucket_count(n: int, per_bucket: int = 50_000) -> int:
-    """A power of two of buckets so that each holds about ``per_bucket`` rows."""
-    return 1 << max(0, math.ceil(math.log2(max(1, n / per_bucket))))
