@@ -16,7 +16,7 @@ No time zone is applied: the result is ``timestamp_ntz``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGIT_RUN = r"(\d+)"
@@ -60,3 +60,45 @@ def elapsed_days(later: Column, earlier: Column) -> Column:
 def elapsed_hours(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later``."""
     return F.timestamp_diff("SECOND", earlier, later) / F.lit(3600.0)
+
+
+def with_parsed_timestamps(df: DataFrame, columns: list[str], bad_count: str | None = None
+                           ) -> DataFrame:
+    """Replace text columns by parsed ``timestamp_ntz`` columns in staged projections.
+
+    Each field's digit runs are extracted once, in a projection of their own,
+    and reused by the later steps; this keeps the generated code of wide
+    parses (several timestamp columns at once) small enough for whole-stage
+    code generation.  With ``bad_count`` a column counting the fields that
+    are present, not '', and unparsable is added.
+    """
+    others = [c for c in df.columns if c not in columns]
+    stage1 = df.select(
+        *others, *columns,
+        *[F.regexp_extract_all(F.col(c), F.lit(_DIGIT_RUN), 1).alias(f"__runs_{c}")
+          for c in columns],
+        *[F.regexp_replace(F.col(c), r"\D", "").alias(f"__digits_{c}") for c in columns])
+    spans = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
+    parts = []
+    for c in columns:
+        runs, digits = F.col(f"__runs_{c}"), F.col(f"__digits_{c}")
+        six, fourteen = F.size(runs) == 6, F.length(digits) == 14
+        for i, (start, length) in enumerate(spans):
+            piece = F.when(six, F.get(runs, i)).when(fourteen, F.substring(digits, start, length))
+            parts.append(piece.try_cast("int").alias(f"__p{i}_{c}"))
+    stage2 = stage1.select(*others, *columns, *parts)
+    parsed = []
+    for c in columns:
+        p = [F.col(f"__p{i}_{c}") for i in range(6)]
+        parsed.append(F.when(p[5] < 60, F.try_make_timestamp_ntz(*p)).alias(f"__ts_{c}"))
+    stage3 = stage2.select(*others, *columns, *parsed)
+    outs = []
+    if bad_count:
+        bad = [(F.col(c).isNotNull() & (F.col(c) != "") & F.col(f"__ts_{c}").isNull()).cast("int")
+               for c in columns]
+        total = bad[0]
+        for b in bad[1:]:
+            total = total + b
+        outs.append(total.alias(bad_count))
+    result = stage3.select(*others, *[F.col(f"__ts_{c}").alias(c) for c in columns], *outs)
+    return result.select(*[c for c in df.columns], *([bad_count] if bad_count else []))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.timestamps import elapsed_days, parse_timestamp
+from marketlens.functions.timestamps import elapsed_days, with_parsed_timestamps
 from marketlens.plans import sqlparts as q
 from marketlens.session import output_dir
 from marketlens.sources.sinks import write_and_read
@@ -33,9 +33,9 @@ def order_facts(t: MarketTables) -> DataFrame:
     that drop equal inner joins plus non-NULL parsed timestamps -- which is
     how the plan is written, letting Spark filter before joining.
     """
-    orders = t.clean("market_orders").select(
-        "order_id", "customer_id",
-        *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS])
+    orders = with_parsed_timestamps(
+        t.clean("market_orders").select("order_id", "customer_id", *ORDER_TIMESTAMPS),
+        ORDER_TIMESTAMPS)
     orders = orders.where(" AND ".join(f"{c} IS NOT NULL" for c in ORDER_TIMESTAMPS))
     items = t.clean("order_items").select("order_id", "order_item_id", "product_id",
                                           "seller_id", "price", "freight_value")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job, under the shared folder."""
-    return f"{shared_dir(spark)}/marketlens-output/{job}"
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Default output folder of a job, under the shared folder.
+
+    With ``source`` (the input folder) the path also carries a digest of it,
+    so incremental jobs that resume from their own progress never mix the
+    outputs of different inputs.
+    """
+    base = f"{shared_dir(spark)}/marketlens-output/{job}"
+    if source is None:
+        return base
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}/src-{digest}"
 
 
 def run_id() -> str:
