@@ -141,24 +141,24 @@ def chi_square_independence(df: DataFrame, row: str, col: str,
     sum(1/E) = N * sum(1/R) * sum(1/C).
     """
     rn, cn = names
-    cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("o"))
-    rows = cells.groupBy(row).agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(col).agg(F.sum("o").alias("c"))
-    r_stats = rows.agg(F.count(F.lit(1)).alias(rn), F.min("r").alias("min_r"),
-                       F.sum(1.0 / F.col("r")).alias("inv_r"), F.min(row).alias("_r0"),
-                       F.min_by("r", row).alias("_row0_n"), F.sum("r").alias("n"))
-    c_stats = cols.agg(F.count(F.lit(1)).alias(cn), F.min("c").alias("min_c"),
-                       F.sum(1.0 / F.col("c")).alias("inv_c"), F.min(col).alias("_c0"),
-                       F.min_by("c", col).alias("_col0_n"))
+    cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("_o"))
+    rows = cells.groupBy(row).agg(F.sum("_o").alias("_rsum"))
+    cols = cells.groupBy(col).agg(F.sum("_o").alias("_csum"))
+    r_stats = rows.agg(F.count(F.lit(1)).alias(rn), F.min("_rsum").alias("min_r"),
+                       F.sum(1.0 / F.col("_rsum")).alias("inv_r"), F.min(row).alias("_r0"),
+                       F.min_by("_rsum", row).alias("_row0_n"), F.sum("_rsum").alias("n"))
+    c_stats = cols.agg(F.count(F.lit(1)).alias(cn), F.min("_csum").alias("min_c"),
+                       F.sum(1.0 / F.col("_csum")).alias("inv_c"), F.min(col).alias("_c0"),
+                       F.min_by("_csum", col).alias("_col0_n"))
     sums = (cells.join(rows, row).join(cols, col)
-            .agg(F.sum(F.col("o").cast("double") ** 2 / (F.col("r") * F.col("c"))).alias("s")))
+            .agg(F.sum(F.col("_o").cast("double") ** 2 / (F.col("_rsum") * F.col("_csum"))).alias("_s")))
     scal = r_stats.crossJoin(c_stats).crossJoin(sums)
     corner = (cells.join(F.broadcast(scal.select("_r0", "_c0")),
                          (F.col(row) == F.col("_r0")) & (F.col(col) == F.col("_c0")))
-              .agg(F.coalesce(F.sum("o"), F.lit(0)).alias("_o00")))
+              .agg(F.coalesce(F.sum("_o"), F.lit(0)).alias("_o00")))
     res = scal.crossJoin(corner)
     n = F.col("n")
-    plain = n * F.col("s") - n
+    plain = n * F.col("_s") - n
     dev = F.abs(F.col("_o00") - F.col("_row0_n") * F.col("_col0_n") / n)
     yates = (dev - 0.5) ** 2 * n * F.col("inv_r") * F.col("inv_c")
     is_2x2 = (F.col(rn) == 2) & (F.col(cn) == 2)
