@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import (chi2_sf_udf, f_sf_udf, t_quantile_udf,
                                                 t_two_sided_udf)
+from marketlens.session import ship_package
 
 
 def value_histogram(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -51,6 +52,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
 def anova_one_way(df: DataFrame, group: str, value: str) -> DataFrame:
     """One-way analysis of variance of ``value`` across ``group`` (one row)."""
+    ship_package(df.sparkSession)
     per_group = (df.where(F.col(value).isNotNull()).groupBy(group)
                  .agg(F.count(F.lit(1)).alias("ni"),
                       F.avg(F.col(value).cast("double")).alias("mi"),
@@ -75,6 +77,7 @@ def anova_one_way(df: DataFrame, group: str, value: str) -> DataFrame:
 def welch_t_test(df: DataFrame, in_first: Column, value: str,
                  names: tuple[str, str] = ("first", "second"), level: float = 0.95) -> DataFrame:
     """Welch two-sample t test of ``value``: rows where ``in_first`` against the rest."""
+    ship_package(df.sparkSession)
     a, b = names
     x = F.col(value).cast("double")
     one = df.where(F.col(value).isNotNull()).select(in_first.alias("_g"), x.alias("_x"))
@@ -140,6 +143,7 @@ def chi_square_independence(df: DataFrame, row: str, col: str,
     same in all four cells, so it is read from one cell and
     sum(1/E) = N * sum(1/R) * sum(1/C).
     """
+    ship_package(df.sparkSession)
     rn, cn = names
     cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("_o"))
     rows = cells.groupBy(row).agg(F.sum("_o").alias("_rsum"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +71,25 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
 def run_id() -> str:
     """A fresh identifier for staging folders of one run."""
     return uuid.uuid4().hex[:12]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Grouped pandas jobs and pandas UDFs run functions of this package on the
+    executors; the package is zipped once per session on the driver and
+    handed to ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_marketlens_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="marketlens-py-"), "marketlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._marketlens_shipped = True

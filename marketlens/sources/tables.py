@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.session import ship_package
 from marketlens.sources.cleaning import drop_incomplete
 from marketlens.sources.schemas import DEDUP_PARTITION, RAW_SCHEMAS
 
@@ -44,6 +45,7 @@ class MarketTables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
 
