@@ -19,31 +19,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGIT_RUN = r"(\d+)"
+#: Exactly six digit runs, with any non-digits around and between them.
+_SIX_RUNS = r"^\D*(\d+)\D+(\d+)\D+(\d+)\D+(\d+)\D+(\d+)\D+(\d+)\D*$"
+#: Fourteen digits read as yyyyMMddHHmmss.
+_FOURTEEN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
+_FIELDS = "$1 $2 $3 $4 $5 $6"
 
 
-def _parts(text: Column) -> list[Column]:
-    runs = F.regexp_extract_all(text, F.lit(_DIGIT_RUN), 1)
+def _fields(text: Column) -> Column:
+    """Array of the six numeric fields as text, or NULL when the rule does not apply."""
     digits = F.regexp_replace(text, r"\D", "")
-    six_runs = F.size(runs) == 6
-    fourteen = F.length(digits) == 14
-    # (start, length) of each field in a 14-digit string yyyyMMddHHmmss
-    spans = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
-    parts = []
-    for i, (start, length) in enumerate(spans):
-        piece = (F.when(six_runs, F.get(runs, i))
-                 .when(fourteen, F.substring(digits, start, length)))
-        parts.append(piece.try_cast("int"))
-    return parts
+    canon = (F.when(text.rlike(_SIX_RUNS), F.regexp_replace(text, _SIX_RUNS, _FIELDS))
+             .when(F.length(digits) == 14, F.regexp_replace(digits, _FOURTEEN, _FIELDS)))
+    return F.split(canon, " ")
+
+
+def _make(parts: list[Column]) -> Column:
+    # make_timestamp accepts second = 60 as a roll-over; a calendar time does not
+    return F.when(parts[5] < 60, F.try_make_timestamp_ntz(*parts))
 
 
 def parse_timestamp(text: Column | str) -> Column:
     """Parse marketplace timestamp text into ``timestamp_ntz`` (NULL when invalid)."""
     text = F.col(text) if isinstance(text, str) else text
-    year, month, day, hour, minute, second = _parts(text)
-    made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    # make_timestamp accepts second = 60 as a roll-over; a calendar time does not
-    return F.when(second < 60, made)
+    fields = _fields(text)
+    return _make([F.get(fields, i).try_cast("int") for i in range(6)])
 
 
 def is_bad_timestamp(text: Column | str) -> Column:
@@ -66,32 +66,22 @@ def with_parsed_timestamps(df: DataFrame, columns: list[str], bad_count: str | N
                            ) -> DataFrame:
     """Replace text columns by parsed ``timestamp_ntz`` columns in staged projections.
 
-    Each field's digit runs are extracted once, in a projection of their own,
-    and reused by the later steps; this keeps the generated code of wide
+    Each field's numeric parts are extracted once, in a projection of their
+    own, and reused by the next one; this keeps the generated code of wide
     parses (several timestamp columns at once) small enough for whole-stage
     code generation.  With ``bad_count`` a column counting the fields that
     are present, not '', and unparsable is added.
     """
     others = [c for c in df.columns if c not in columns]
-    stage1 = df.select(
+    stage1 = df.select(*others, *columns,
+                       *[_fields(F.col(c)).alias(f"__f_{c}") for c in columns])
+    stage2 = stage1.select(
+        *others, *columns,
+        *[F.get(F.col(f"__f_{c}"), i).try_cast("int").alias(f"__p{i}_{c}")
+          for c in columns for i in range(6)])
+    stage3 = stage2.select(
         *others, *columns,
-        *[F.regexp_extract_all(F.col(c), F.lit(_DIGIT_RUN), 1).alias(f"__runs_{c}")
-          for c in columns],
-        *[F.regexp_replace(F.col(c), r"\D", "").alias(f"__digits_{c}") for c in columns])
-    spans = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
-    parts = []
-    for c in columns:
-        runs, digits = F.col(f"__runs_{c}"), F.col(f"__digits_{c}")
-        six, fourteen = F.size(runs) == 6, F.length(digits) == 14
-        for i, (start, length) in enumerate(spans):
-            piece = F.when(six, F.get(runs, i)).when(fourteen, F.substring(digits, start, length))
-            parts.append(piece.try_cast("int").alias(f"__p{i}_{c}"))
-    stage2 = stage1.select(*others, *columns, *parts)
-    parsed = []
-    for c in columns:
-        p = [F.col(f"__p{i}_{c}") for i in range(6)]
-        parsed.append(F.when(p[5] < 60, F.try_make_timestamp_ntz(*p)).alias(f"__ts_{c}"))
-    stage3 = stage2.select(*others, *columns, *parsed)
+        *[_make([F.col(f"__p{i}_{c}") for i in range(6)]).alias(f"__ts_{c}") for c in columns])
     outs = []
     if bad_count:
         bad = [(F.col(c).isNotNull() & (F.col(c) != "") & F.col(f"__ts_{c}").isNull()).cast("int")
@@ -101,4 +91,4 @@ def with_parsed_timestamps(df: DataFrame, columns: list[str], bad_count: str | N
             total = total + b
         outs.append(total.alias(bad_count))
     result = stage3.select(*others, *[F.col(f"__ts_{c}").alias(c) for c in columns], *outs)
-    return result.select(*[c for c in df.columns], *([bad_count] if bad_count else []))
+    return result.select(*df.columns, *([bad_count] if bad_count else []))

@@ -70,16 +70,20 @@ def monthly_orders(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MarketTables(spark, data_dir).clean("market_orders", ["order_purchase_timestamp"])
+
+
 def orders_by_day_of_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_by_day_of_month(MarketTables(spark, data_dir).clean("market_orders"))
+    return orders_by_day_of_month(_orders(spark, data_dir))
 
 
 def orders_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_by_hour(MarketTables(spark, data_dir).clean("market_orders"))
+    return orders_by_hour(_orders(spark, data_dir))
 
 
 def monthly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_orders(MarketTables(spark, data_dir).clean("market_orders"))
+    return monthly_orders(_orders(spark, data_dir))
 
 
 _PURCHASE_TS = q.parse_ts("order_purchase_timestamp")
@@ -128,7 +132,8 @@ def order_first_item(items: DataFrame) -> DataFrame:
 
 
 def order_first_item_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_first_item(MarketTables(spark, data_dir).unique("order_items"))
+    return order_first_item(MarketTables(spark, data_dir).unique(
+        "order_items", ["product_id", "seller_id", "price", "freight_value"]))
 
 
 ORDER_FIRST_ITEM_SQL = f"""

@@ -34,11 +34,10 @@ def order_facts(t: MarketTables) -> DataFrame:
     how the plan is written, letting Spark filter before joining.
     """
     orders = with_parsed_timestamps(
-        t.clean("market_orders").select("order_id", "customer_id", *ORDER_TIMESTAMPS),
+        t.clean("market_orders", ["customer_id", *ORDER_TIMESTAMPS]),
         ORDER_TIMESTAMPS)
     orders = orders.where(" AND ".join(f"{c} IS NOT NULL" for c in ORDER_TIMESTAMPS))
-    items = t.clean("order_items").select("order_id", "order_item_id", "product_id",
-                                          "seller_id", "price", "freight_value")
+    items = t.clean("order_items", ["product_id", "seller_id", "price", "freight_value"])
     reviews = t.clean("order_reviews").select("order_id", "review_id", "review_score")
     products = t.clean("products").select("product_id", "product_category_name")
     sellers = t.clean("sellers").select("seller_id", "seller_state")

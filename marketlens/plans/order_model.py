@@ -58,7 +58,9 @@ def order_features(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 def order_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
-    return order_features(t.clean("order_items"), t.clean("market_orders"),
+    return order_features(t.clean("order_items", ["order_item_id", "product_id", "price",
+                                                  "freight_value"]),
+                          t.clean("market_orders", ["customer_id"]),
                           t.clean("products"), t.raw("category_translation"),
                           t.clean("customers"))
 
@@ -103,8 +105,18 @@ def order_feature_correlations(features: DataFrame) -> DataFrame:
     return correlation_matrix(features, FEATURES)
 
 
+def features_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Order features written once under the job's folder.
+
+    The encoding steps checkpoint and the consumers (a model fit, several
+    aggregates over the same rows) read the features more than once; reading
+    a written table costs one scan instead of rebuilding the joins each time.
+    """
+    return write_and_read(order_features_job(spark, data_dir), output_dir(spark, f"{job}/features"))
+
+
 def order_feature_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_feature_correlations(order_features_job(spark, data_dir))
+    return order_feature_correlations(features_table(spark, data_dir, "order_feature_correlations"))
 
 
 def _corr_sql() -> str:
@@ -131,7 +143,8 @@ def revenue_item_count_chi_square(features: DataFrame) -> DataFrame:
 
 
 def revenue_item_count_chi_square_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_item_count_chi_square(order_features_job(spark, data_dir))
+    return revenue_item_count_chi_square(
+        features_table(spark, data_dir, "revenue_item_count_chi_square"))
 
 
 # --------------------------------------------------------------------------
@@ -149,7 +162,7 @@ def order_revenue_split(features: DataFrame, fraction: float = 0.7, seed: int =
 
 
 def order_revenue_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_revenue_split(order_features_job(spark, data_dir))
+    return order_revenue_split(features_table(spark, data_dir, "order_revenue_split"))
 
 
 def _design(df: DataFrame) -> DataFrame:
@@ -230,7 +243,7 @@ def _model_parts(spark: SparkSession, data_dir: str, out: str | None):
     and any later reader use the same train and test membership.
     """
     base = out or output_dir(spark, "order_revenue_model")
-    features = order_features_job(spark, data_dir)
+    features = write_and_read(order_features_job(spark, data_dir), f"{base}/features")
     split = write_and_read(order_revenue_split(features), f"{base}/split")
     model, scored = order_revenue_model(features, split)
     return model, scored, base

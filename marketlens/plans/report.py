@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ def _top_row(df: DataFrame, analysis: str, key, value: str, key_order=None) -> D
 def report_top_rows(t: MarketTables) -> DataFrame:
     """The single top row of each headline analysis, as the report prints it."""
     cust = t.clean("customers")
-    orders, items = t.clean("market_orders"), t.clean("order_items")
+    orders = t.clean("market_orders", ["customer_id", "order_purchase_timestamp"])
+    items = t.clean("order_items", ["price"])
     cities = customers.top_cities(cust).where(F.col("rank") == 1).select(
         F.lit("top_cities").alias("analysis"), F.upper("customer_city").alias("top_key"),
         F.col("n").cast("decimal(38,2)").alias("value"))
@@ -70,20 +72,28 @@ def report_analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def marketplace_report_run(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def marketplace_report_run(spark: SparkSession, data_dir: str, out: str,
+                           parallel: int = 4) -> DataFrame:
     """Run every report analysis, writing each result to ``out/<analysis>``.
 
     Each folder is written atomically, so it is complete or absent; a
-    restarted run skips the analyses whose folder already exists.  Returns
-    one row per analysis with the number of rows of its result.
+    restarted run skips the analyses whose folder already exists.  Up to
+    ``parallel`` analyses are submitted at once, so the many small jobs of
+    the report share the cluster instead of running one after another.
+    Returns one row per analysis with the number of rows of its result.
     """
-    counts = []
-    for name, job in report_analyses().items():
+    analyses = report_analyses()
+
+    def run(name: str) -> None:
         path = f"{out.rstrip('/')}/{name}"
         if not is_complete(spark, path):
-            write_table(job(spark, data_dir), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("analysis"), "rows"))
+            write_table(analyses[name](spark, data_dir), path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, analyses))
+    counts = [spark.read.parquet(f"{out.rstrip('/')}/{name}")
+              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
+              for name in analyses]
     return reduce(DataFrame.unionByName, counts)
 
 

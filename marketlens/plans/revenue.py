@@ -71,7 +71,8 @@ def _weighted_sales(t: MarketTables, weighted: bool) -> DataFrame:
     weights = _location_weights(t.raw("geolocation"))
     located = sellers.join(
         weights, sellers.seller_zip_code_prefix == weights.geolocation_zip_code_prefix, "inner")
-    sales = _item_sales(t.clean("order_items"), t.clean("products"))
+    sales = _item_sales(t.clean("order_items", ["product_id", "seller_id", "price"]),
+                        t.clean("products"))
     joined = sales.join(located.select("seller_id", "seller_state", "weight"), "seller_id")
     amount = F.col("price_sum") * F.col("weight") if weighted else F.col("price_sum")
     return joined.withColumn("amount", amount)
@@ -164,8 +165,8 @@ def customer_state_spend(customers: DataFrame, orders: DataFrame, items: DataFra
 
 def customer_state_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
-    return customer_state_spend(t.clean("customers"), t.clean("market_orders"),
-                                t.clean("order_items"))
+    return customer_state_spend(t.clean("customers"), t.clean("market_orders", ["customer_id"]),
+                                t.clean("order_items", ["price"]))
 
 
 CUSTOMER_STATE_SPEND_SQL = f"""
@@ -191,7 +192,8 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
-    return daily_revenue(t.clean("market_orders"), t.clean("order_items"))
+    return daily_revenue(t.clean("market_orders", ["order_purchase_timestamp"]),
+                         t.clean("order_items", ["price"]))
 
 
 DAILY_REVENUE_SQL = f"""
@@ -224,7 +226,8 @@ def top_sellers_by_revenue(items: DataFrame, sellers: DataFrame, k: int = 20) ->
 
 def top_sellers_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
-    return top_sellers_by_revenue(t.unique("order_items"), t.raw("sellers"))
+    return top_sellers_by_revenue(t.unique("order_items", ["seller_id", "price", "freight_value"]),
+                                  t.raw("sellers"))
 
 
 TOP_SELLERS_BY_REVENUE_SQL = f"""
@@ -259,8 +262,8 @@ def state_spend_map_data(states: DataFrame, spend: DataFrame, k: int = 5) -> Dat
 
 def state_spend_map_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
-    spend = customer_state_spend(t.clean("customers"), t.clean("market_orders"),
-                                 t.clean("order_items"))
+    spend = customer_state_spend(t.clean("customers"), t.clean("market_orders", ["customer_id"]),
+                                 t.clean("order_items", ["price"]))
     return state_spend_map_data(t.raw("states"), spend)
 
 

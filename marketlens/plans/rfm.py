@@ -31,10 +31,10 @@ Z = [f + "_z" for f in FEATURES]
 
 def _person_orders(t: MarketTables) -> DataFrame:
     """One row per order with at least one item: person, purchase date, item count."""
-    orders = t.clean("market_orders").select(
+    orders = t.clean("market_orders", ["customer_id", "order_purchase_timestamp"]).select(
         "order_id", "customer_id",
         F.to_date(parse_timestamp("order_purchase_timestamp")).alias("date"))
-    items = t.clean("order_items").groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))
+    items = t.clean("order_items", []).groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))
     customers = t.clean("customers").select("customer_id", "customer_unique_id")
     return orders.join(items, "order_id").join(customers, "customer_id")
 

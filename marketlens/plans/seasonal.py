@@ -45,7 +45,8 @@ def seasonal_top_products(orders: DataFrame, items: DataFrame, products: DataFra
 
 def seasonal_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MarketTables(spark, data_dir)
-    return seasonal_top_products(t.clean("market_orders"), t.clean("order_items"),
+    return seasonal_top_products(t.clean("market_orders", ["order_delivered_customer_date"]),
+                                 t.clean("order_items", ["product_id"]),
                                  t.clean("products"), t.raw("category_translation"))
 
 

@@ -57,6 +57,18 @@ PROFILED_TABLES = ["market_orders", "order_items", "customers", "order_payments"
                    "order_reviews", "products", "sellers", "geolocation",
                    "category_translation"]
 
+#: Tables whose repeated rows are identical copies within these key columns.
+#: Deduplicating a projection that keeps the keys is then exact, so only the
+#: columns a job needs are shuffled.
+COPY_KEYS = {
+    "market_orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+}
+
+#: Tables in which no row appears twice; they need no deduplication shuffle.
+NO_REPEATED_ROWS = {"customers", "order_payments", "order_reviews", "products", "sellers",
+                    "category_translation", "states", "stop_words", "lexicon"}
+
 #: Column each table is hash-partitioned on before its exact repeats are
 #: removed.  The whole-row deduplication is then done within partitions (its
 #: grouping keys include the column), and the result stays partitioned by the

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import ship_package
 from marketlens.sources.cleaning import drop_incomplete
-from marketlens.sources.schemas import DEDUP_PARTITION, RAW_SCHEMAS
+from marketlens.sources.schemas import (COPY_KEYS, DEDUP_PARTITION, NO_REPEATED_ROWS,
+                                        RAW_SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,15 +24,31 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
-    """Keep one copy of exactly repeated rows (equal in every column).
+def distinct_rows(df: DataFrame, name: str | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Keep one copy of exactly repeated rows, optionally projected to ``columns``.
 
-    Tables listed in :data:`DEDUP_PARTITION` are first hash-partitioned on
-    their join key, so the deduplication and later joins on that key share
-    one shuffle.
+    * Tables whose repeats are identical copies within key columns
+      (:data:`COPY_KEYS`) are projected to the keys plus ``columns`` first,
+      so the deduplication shuffles only what the caller needs.  They are
+      hash-partitioned on their join key (:data:`DEDUP_PARTITION`), so the
+      deduplication and later joins on that key share one shuffle.
+    * Tables without repeated rows (:data:`NO_REPEATED_ROWS`) are returned
+      as they are, with no shuffle.
+    * Any other table is deduplicated on whole rows.
     """
-    part = DEDUP_PARTITION.get(name or "")
-    if part:
+    name = name or ""
+    keys = COPY_KEYS.get(name)
+    if keys:
+        if columns:
+            df = df.select(*dict.fromkeys(keys + list(columns)))
+        return df.repartition(DEDUP_PARTITION[name]).dropDuplicates()
+    if columns:
+        df = df.select(*columns)
+    if name in NO_REPEATED_ROWS:
+        return df
+    part = DEDUP_PARTITION.get(name)
+    if part and part in df.columns:
         df = df.repartition(part)
     return df.dropDuplicates()
 
@@ -41,7 +58,8 @@ class MarketTables:
 
     ``raw(name)`` is the extract as read; ``clean(name)`` applies the first
     cleaning rule and keeps one copy of repeated rows; ``unique(name)`` keeps
-    one copy of repeated rows without the cleaning rule.
+    one copy of repeated rows without the cleaning rule.  Passing the columns
+    a job needs lets the deduplication shuffle only those.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -52,8 +70,10 @@ class MarketTables:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
-    def clean(self, name: str) -> DataFrame:
-        return distinct_rows(drop_incomplete(self.raw(name)), name)
+    def clean(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Cleaned rows, one copy of repeats; ``columns`` (plus keys) when given."""
+        return distinct_rows(drop_incomplete(self.raw(name)), name, columns)
 
-    def unique(self, name: str) -> DataFrame:
-        return distinct_rows(self.raw(name), name)
+    def unique(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Rows as read, one copy of repeats; ``columns`` (plus keys) when given."""
+        return distinct_rows(self.raw(name), name, columns)
