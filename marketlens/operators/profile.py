@@ -87,17 +87,18 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
         offsets[part] = acc
         acc += t
     parts = {part for part, t in totals for r in wanted if offsets[part] <= r < offsets[part] + t}
-    local = (ranged.where(F.col("_p").isin(*parts))
-             .withColumn("_hi", F.sum("w").over(Window.partitionBy("_p").orderBy("v")
-                                                .rowsBetween(Window.unboundedPreceding, 0))))
-    rows = [(r["_p"], r["v"], r["_hi"], r["w"]) for r in local.collect()]
-    value_at = {}
-    for r in wanted:
-        for part, v, hi, w in rows:
-            lo = offsets[part] + hi - w
-            if lo <= r < offsets[part] + hi:
-                value_at[r] = v
-                break
+    offset_of = F.create_map(*[F.lit(x) for part in sorted(parts)
+                               for x in (part, offsets[part])])
+    cum = F.sum("w").over(Window.partitionBy("_p").orderBy("v")
+                          .rowsBetween(Window.unboundedPreceding, 0))
+    located = (ranged.where(F.col("_p").isin(*parts))
+               .withColumn("_lo", offset_of[F.col("_p")] + cum - F.col("w")))
+    hits = F.lit(False)
+    for r in sorted(wanted):
+        hits = hits | ((F.col("_lo") <= r) & (F.lit(r) < F.col("_lo") + F.col("w")))
+    # only the rows holding a wanted rank reach the driver: at most two per quantile
+    rows = [(r["_lo"], r["w"], r["v"]) for r in located.where(hits).collect()]
+    value_at = {r: v for r in wanted for lo, w, v in rows if lo <= r < lo + w}
     out = {}
     for p in probs:
         pos = p * (n - 1)

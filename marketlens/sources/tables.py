@@ -40,10 +40,10 @@ def distinct_rows(df: DataFrame, name: str | None = None,
     name = name or ""
     keys = COPY_KEYS.get(name)
     if keys:
-        if columns:
+        if columns is not None:
             df = df.select(*dict.fromkeys(keys + list(columns)))
         return df.repartition(DEDUP_PARTITION[name]).dropDuplicates()
-    if columns:
+    if columns is not None:
         df = df.select(*columns)
     if name in NO_REPEATED_ROWS:
         return df
