@@ -61,3 +61,9 @@ def _summary_sql() -> str:
 
 SUMMARY_STATS_SQL = _summary_sql()
 
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+    f"'{f.dataType.simpleString()}' AS data_type, (SELECT count(*) FROM {name}) AS row_count"
+    for name in PROFILED_TABLES for i, f in enumerate(RAW_SCHEMAS[name].fields))

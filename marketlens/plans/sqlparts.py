@@ -25,6 +25,19 @@ def parse_ts(expr: str) -> str:
     return (f"(CASE WHEN {s} < 60 THEN TRY(make_timestamp({y}, {mo}, {d}, {h}, {mi}, {s})) END)")
 
 
+def missing(table: str) -> str:
+    """SQL condition: the row has a missing cell under the cleaning rule."""
+    parts = []
+    for f in RAW_SCHEMAS[table].fields:
+        if isinstance(f.dataType, StringType):
+            parts.append(f"coalesce({f.name} = 'NA', false)")
+        elif isinstance(f.dataType, (DoubleType, FloatType)):
+            parts.append(f"({f.name} IS NULL OR isnan({f.name}))")
+        else:
+            parts.append(f"{f.name} IS NULL")
+    return "(" + " OR ".join(parts) + ")"
+
+
 def clean(table: str) -> str:
     """Subquery: the table under the CSV cleaning rule, one copy per repeated row."""
     fields = RAW_SCHEMAS[table].fields
