@@ -138,8 +138,12 @@ def _stationary(ar) -> bool:
 
 
 def fit_arma(values, p: int, q: int, include_mean: bool = False,
-             max_iter: int = 25, tol: float = 1e-8) -> ArmaFit:
-    """Fit ARMA(p, q) by conditional least squares; never raises on bad input."""
+             max_iter: int = 25, tol: float = 1e-8, start=None) -> ArmaFit:
+    """Fit ARMA(p, q) by conditional least squares; never raises on bad input.
+
+    ``start`` (AR then MA coefficients) replaces the Hannan-Rissanen start,
+    e.g. the fit of a slightly shorter or longer stretch of the same series.
+    """
     x0 = np.asarray(values, dtype=float)
     x0 = x0[np.isfinite(x0)]
     n = len(x0)
@@ -149,7 +153,10 @@ def fit_arma(values, p: int, q: int, include_mean: bool = False,
     if n <= k + 2:
         return ArmaFit(p, q, mean, [math.nan] * p, [math.nan] * q, math.nan, math.nan, n,
                        False, np.zeros(n))
-    ar, ma = _hannan_rissanen(x, p, q)
+    if start is not None and len(start) == p + q and np.all(np.isfinite(start)):
+        ar, ma = np.asarray(start[:p], dtype=float), np.asarray(start[p:], dtype=float)
+    else:
+        ar, ma = _hannan_rissanen(x, p, q)
     if not (_invertible(ma) and _stationary(ar)):
         ar, ma = np.zeros(p), np.zeros(q)
     theta = np.r_[ar, ma]
