@@ -55,7 +55,7 @@ def order_facts(t: MarketTables) -> DataFrame:
 
 def order_facts_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the fact table, write it, and return the written table."""
-    path = out or output_dir(spark, "order_facts")
+    path = out or output_dir(spark, "order_facts", data_dir)
     return write_and_read(order_facts(MarketTables(spark, data_dir)), path)
 
 

@@ -112,7 +112,7 @@ def features_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     aggregates over the same rows) read the features more than once; reading
     a written table costs one scan instead of rebuilding the joins each time.
     """
-    return write_and_read(order_features_job(spark, data_dir), output_dir(spark, f"{job}/features"))
+    return write_and_read(order_features_job(spark, data_dir), output_dir(spark, f"{job}/features", data_dir))
 
 
 def order_feature_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def _model_parts(spark: SparkSession, data_dir: str, out: str | None):
     The split is written first and read back, so the model, its predictions
     and any later reader use the same train and test membership.
     """
-    base = out or output_dir(spark, "order_revenue_model")
+    base = out or output_dir(spark, "order_revenue_model", data_dir)
     features = write_and_read(order_features_job(spark, data_dir), f"{base}/features")
     split = write_and_read(order_revenue_split(features), f"{base}/split")
     model, scored = order_revenue_model(features, split)

@@ -136,7 +136,7 @@ FROM f, s
 def _points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Standardised persons without NULL z, written once so iterative fits reread
     a short lineage."""
-    path = out or output_dir(spark, "rfm_points")
+    path = out or output_dir(spark, "rfm_points", data_dir)
     z = rfm_standardized_job(spark, data_dir).na.drop("any", subset=Z)
     return write_and_read(z, path)
 
@@ -185,7 +185,7 @@ def customer_segments(points: DataFrame, features: DataFrame, k: int = 4,
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    base = out or output_dir(spark, "customer_segments")
+    base = out or output_dir(spark, "customer_segments", data_dir)
     points = _points(spark, data_dir, f"{base}/points").persist()
     profile, labels = customer_segments(points, rfm_features_job(spark, data_dir))
     write_and_read(labels, f"{base}/labels")
