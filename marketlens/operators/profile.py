@@ -52,59 +52,87 @@ def table_profile(df: DataFrame, table: str) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     partitions: int | None = None) -> dict[float, float | None]:
-    """Linearly interpolated quantiles at position p*(n-1) of the sorted values.
+    """Linearly interpolated quantiles of one column; see :func:`exact_quantiles_many`."""
+    return exact_quantiles_many(df, [column], probs, partitions)[column]
 
-    Values are first collapsed to (value, count) so a value repeated in a
-    third of all rows is one row; the distinct values are range partitioned,
-    each partition's count total gives its rank offset (one small row per
-    partition), and only the partitions holding a wanted rank are scanned for
-    it.  NULL and NaN are left out.
+
+def exact_quantiles_many(df: DataFrame, columns: list[str], probs: list[float],
+                         partitions: int | None = None) -> dict[str, dict[float, float | None]]:
+    """Quantiles interpolated at position p*(n-1) of each column's sorted values.
+
+    All columns are handled in one pass.  Values are collapsed to
+    (column, value, count) rows, so a value repeated in a third of all rows
+    is a single row; these are range partitioned, each (column, partition)
+    total gives its rank offset (one small row per pair), and only rows
+    holding a wanted rank are returned.  NULL and NaN are left out.
     """
-    c = F.col(f"`{column}`")
-    valid = c.isNotNull()
-    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
-        valid = valid & ~F.isnan(c)
-    hist = (df.where(valid).groupBy(c.cast("double").alias("v"))
-            .agg(F.count(F.lit(1)).alias("w")))
+    spark = df.sparkSession
+    shared_dir(spark)  # registers a checkpoint folder when none is set
+    pairs = []
+    for i, name in enumerate(columns):
+        c = F.col(f"`{name}`")
+        valid = ~_missing(df, name)
+        pairs.append(F.when(valid, F.struct(F.lit(i).alias("c"), c.cast("double").alias("v"))))
+    stacked = (df.select(F.explode(F.array(*pairs)).alias("x")).where(F.col("x").isNotNull())
+               .select("x.c", "x.v"))
+    hist = stacked.groupBy("c", "v").agg(F.count(F.lit(1)).alias("w"))
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(df.sparkSession)  # registers a checkpoint folder when none is set
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so the partitioned histogram is
     # checkpointed once: the offsets and the rank scan must see the same split.
-    ranged = (hist.repartitionByRange(partitions, "v")
+    ranged = (hist.repartitionByRange(partitions, "c", "v")
               .withColumn("_p", F.spark_partition_id()).checkpoint())
-    totals = sorted((r["_p"], r["t"]) for r in ranged.groupBy("_p").agg(
+    totals = sorted((r["c"], r["_p"], r["t"]) for r in ranged.groupBy("c", "_p").agg(
         F.sum("w").alias("t")).collect())
-    n = sum(t for _, t in totals)
-    if n == 0:
-        return {p: None for p in probs}
-    wanted = set()
-    for p in probs:
-        pos = p * (n - 1)
-        wanted.update({int(pos), min(int(pos) + 1, n - 1)})
-    offsets, acc = {}, 0
-    for part, t in totals:
-        offsets[part] = acc
-        acc += t
-    parts = {part for part, t in totals for r in wanted if offsets[part] <= r < offsets[part] + t}
-    offset_of = F.create_map(*[F.lit(x) for part in sorted(parts)
-                               for x in (part, offsets[part])])
-    cum = F.sum("w").over(Window.partitionBy("_p").orderBy("v")
-                          .rowsBetween(Window.unboundedPreceding, 0))
-    located = (ranged.where(F.col("_p").isin(*parts))
-               .withColumn("_lo", offset_of[F.col("_p")] + cum - F.col("w")))
-    hits = F.lit(False)
-    for r in sorted(wanted):
-        hits = hits | ((F.col("_lo") <= r) & (F.lit(r) < F.col("_lo") + F.col("w")))
-    # only the rows holding a wanted rank reach the driver: at most two per quantile
-    rows = [(r["_lo"], r["w"], r["v"]) for r in located.where(hits).collect()]
-    value_at = {r: v for r in wanted for lo, w, v in rows if lo <= r < lo + w}
+    n = {i: 0 for i in range(len(columns))}
+    offsets = {}
+    for c, part, t in totals:
+        offsets[(c, part)] = n[c]
+        n[c] += t
+    wanted = {}
+    for i in range(len(columns)):
+        if n[i]:
+            ranks = set()
+            for p in probs:
+                pos = p * (n[i] - 1)
+                ranks.update({int(pos), min(int(pos) + 1, n[i] - 1)})
+            wanted[i] = ranks
+    keys = [(c, part) for c, part, t in totals
+            if c in wanted and any(offsets[(c, part)] <= r < offsets[(c, part)] + t
+                                   for r in wanted[c])]
+    values = {}
+    if keys:
+        offset_of = F.create_map(*[F.lit(x) for c, part in keys
+                                   for x in (c * 1_000_000 + part, offsets[(c, part)])])
+        cum = F.sum("w").over(Window.partitionBy("c", "_p").orderBy("v")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+        in_keys = F.lit(False)
+        for c, part in keys:
+            in_keys = in_keys | ((F.col("c") == c) & (F.col("_p") == part))
+        located = (ranged.where(in_keys)
+                   .withColumn("_lo", offset_of[F.col("c") * 1_000_000 + F.col("_p")]
+                               + cum - F.col("w")))
+        hits = F.lit(False)
+        for c, ranks in wanted.items():
+            for r in sorted(ranks):
+                hits = hits | ((F.col("c") == c) & (F.col("_lo") <= r)
+                               & (F.lit(r) < F.col("_lo") + F.col("w")))
+        # only the rows holding a wanted rank reach the driver: two per quantile
+        for row in located.where(hits).collect():
+            for r in wanted[row["c"]]:
+                if row["_lo"] <= r < row["_lo"] + row["w"]:
+                    values[(row["c"], r)] = row["v"]
     out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        k = int(pos)
-        lo, hi = value_at[k], value_at[min(k + 1, n - 1)]
-        out[p] = lo + (pos - k) * (hi - lo)
+    for i, name in enumerate(columns):
+        out[name] = {}
+        for p in probs:
+            if not n[i]:
+                out[name][p] = None
+                continue
+            pos = p * (n[i] - 1)
+            k = int(pos)
+            lo, hi = values[(i, k)], values[(i, min(k + 1, n[i] - 1))]
+            out[name][p] = lo + (pos - k) * (hi - lo)
     return out
 
 
@@ -120,9 +148,10 @@ def summary_stats(df: DataFrame, table: str) -> DataFrame:
         aggs += [F.min(valid).alias(f"min{i}"), F.max(valid).alias(f"max{i}"),
                  F.avg(valid).alias(f"mean{i}"), F.count_if(_missing(df, c)).alias(f"nulls{i}")]
     wide = df.agg(*aggs).first()
+    quartiles = exact_quantiles_many(df, numeric, [0.25, 0.5, 0.75])
     rows = []
     for i, c in enumerate(numeric):
-        qs = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        qs = quartiles[c]
         rows.append((table, c, wide[f"min{i}"], qs[0.25], qs[0.5], wide[f"mean{i}"], qs[0.75],
                      wide[f"max{i}"], int(wide[f"nulls{i}"])))
     return spark.createDataFrame(rows, _SUMMARY_SCHEMA)

@@ -11,6 +11,7 @@ the monetary value, which is exactly the sum over the paired rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,15 +152,20 @@ def customer_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_sample(rfm_standardized_job(spark, data_dir))
 
 
-def rfm_elbow_curve(points: DataFrame, k_max: int = 10, seeds: tuple[int, ...] = (1,)
-                    ) -> DataFrame:
+def rfm_elbow_curve(points: DataFrame, k_max: int = 10, seeds: tuple[int, ...] = (1,),
+                    parallel: int = 4) -> DataFrame:
     """Within-cluster sum of squares of k-means for k = 1..k_max over all points."""
     spark = points.sparkSession
-    rows = [(1, total_sum_of_squares(points, Z))]
-    for k in range(2, k_max + 1):
-        _, cost = mllib_kmeans(points, Z, k, list(seeds))
-        rows.append((k, float(cost)))
-    return spark.createDataFrame(rows, "k int, wss double")
+
+    def cost(k: int) -> float:
+        if k == 1:
+            return total_sum_of_squares(points, Z)
+        return float(mllib_kmeans(points, Z, k, list(seeds))[1])
+
+    # the fits are independent: submitting them together lets them share the cluster
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        costs = list(pool.map(cost, range(1, k_max + 1)))
+    return spark.createDataFrame(list(zip(range(1, k_max + 1), costs)), "k int, wss double")
 
 
 def rfm_elbow_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
