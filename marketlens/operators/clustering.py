@@ -47,8 +47,13 @@ def total_sum_of_squares(points: DataFrame, cols: list[str]) -> float:
 
 
 def mllib_kmeans(points: DataFrame, cols: list[str], k: int, seeds: list[int],
-                 max_iter: int = 100):
-    """Best of several MLlib fits: (centres, training cost)."""
+                 max_iter: int = 20):
+    """Best of several MLlib fits: (centres, training cost).
+
+    Each fit is a sequence of small Spark jobs, one per Lloyd iteration, so
+    the iteration cap bounds the cost; :func:`lloyd_refine` finishes the
+    iterations exactly where a fixed point is required.
+    """
     vectors = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
     best = None
     for seed in seeds:

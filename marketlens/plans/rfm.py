@@ -117,8 +117,15 @@ def rfm_standardized(features: DataFrame) -> DataFrame:
     return z.select("customer_unique_id", *Z)
 
 
+def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM features written once: standardising reads them twice (statistics,
+    then rows), which would otherwise repeat the four-table join."""
+    return write_and_read(rfm_features_job(spark, data_dir),
+                          output_dir(spark, "rfm_features", data_dir))
+
+
 def rfm_standardized_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_standardized(rfm_features_job(spark, data_dir))
+    return rfm_standardized(features_table(spark, data_dir))
 
 
 RFM_STANDARDIZED_SQL = f"""
@@ -193,7 +200,7 @@ def customer_segments(points: DataFrame, features: DataFrame, k: int = 4,
 def customer_segments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     base = out or output_dir(spark, "customer_segments", data_dir)
     points = _points(spark, data_dir, f"{base}/points").persist()
-    profile, labels = customer_segments(points, rfm_features_job(spark, data_dir))
+    profile, labels = customer_segments(points, features_table(spark, data_dir))
     write_and_read(labels, f"{base}/labels")
     return write_and_read(profile, f"{base}/profile")
 
