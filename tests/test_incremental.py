@@ -17,9 +17,11 @@ def _same(a, b):
 
 def test_upsert_is_independent_of_batching(spark, sf01, scratch):
     expected = loaders.load_orders(MarketTables(spark, sf01))[0]
-    first = streams.orders_upsert_job(spark, sf01, batches=3, seed=1, out=scratch + "/a")
-    assert _same(first.select(*expected.columns), expected)
     raw = MarketTables(spark, sf01).raw("market_orders")
+    parts = raw.randomSplit([1.0, 1.0, 1.0], 1)
+    first = streams.merge_order_batches(spark, scratch + "/a",
+                                        [(str(i), p) for i, p in enumerate(parts)])
+    assert _same(first.select(*expected.columns), expected)
     table = scratch + "/b"
     parts = raw.randomSplit([1.0, 2.0], 3)
     for i, part in reversed(list(enumerate(parts))):
