@@ -259,6 +259,16 @@ def kpss_level(values, lags: int | None = None) -> float:
 KPSS_CRITICAL_5PCT = 0.463
 
 
+def integer_cube_root(m: int) -> int:
+    """floor(m ** (1/3)) computed exactly (floating point gives 3 for 64)."""
+    k = int(round(m ** (1.0 / 3.0))) if m > 0 else 0
+    while k ** 3 > m:
+        k -= 1
+    while (k + 1) ** 3 <= m:
+        k += 1
+    return k
+
+
 def adf_regression(values, lags: int):
     """Dickey-Fuller t-ratio with constant and trend and ``lags`` lagged differences.
 

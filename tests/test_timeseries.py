@@ -90,3 +90,8 @@ def test_backtest_has_no_look_ahead(spark):
     bt2 = {r.pos: r.forecast for r in fc.revenue_backtest(returns2, (1, 1)).collect()}
     assert set(bt) == set(range(109, 121)) and bt.keys() == bt2.keys()
     assert all(math.isclose(bt[p], bt2[p]) for p in bt)   # forecasts never see later rows
+
+
+def test_integer_cube_root():
+    assert [arma.integer_cube_root(m) for m in (0, 1, 7, 8, 26, 27, 63, 64, 124, 125, 999, 1000)] \
+        == [0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 9, 10]
