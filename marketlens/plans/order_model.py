@@ -256,5 +256,6 @@ def order_revenue_model_job(spark: SparkSession, data_dir: str, out: str | None
 
 def order_revenue_predictions_job(spark: SparkSession, data_dir: str,
                                   out: str | None = None) -> DataFrame:
+    """Prediction and residual of every test order under the fitted revenue model."""
     _, scored, base = _model_parts(spark, data_dir, out)
     return write_and_read(scored, f"{base}/predictions")

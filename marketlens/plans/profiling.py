@@ -12,16 +12,19 @@ SUMMARISED_TABLES = ["order_items", "order_payments", "products", "geolocation",
 
 
 def null_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells per column of the nine raw extracts, with each table's row count."""
     t = MarketTables(spark, data_dir)
     return profile.union_all([profile.null_count(t.raw(n), n) for n in PROFILED_TABLES])
 
 
 def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name and Spark type of every column of the raw extracts, with row counts."""
     t = MarketTables(spark, data_dir)
     return profile.union_all([profile.table_profile(t.raw(n), n) for n in PROFILED_TABLES])
 
 
 def summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, exact quartiles, mean, maximum and missing count of every numeric column."""
     t = MarketTables(spark, data_dir)
     return profile.union_all([profile.summary_stats(t.raw(n), n) for n in SUMMARISED_TABLES])
 

@@ -95,6 +95,7 @@ def seller_state_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_state_revenue_unweighted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True item revenue per seller state, each item once, for sellers with a recorded location."""
     return seller_state_revenue(MarketTables(spark, data_dir), weighted=False)
 
 
