@@ -78,46 +78,64 @@ def _round_half_even(x: float) -> int:
     return int(round(x))
 
 
+#: Largest hash bucket ranked in one task when cutting an exact sample.
+EDGE_MAX_ROWS = 200_000
+
+
 def exact_sample(df: DataFrame, key: str, fraction: float, seed: int = 123,
-                 flag_col: str | None = None) -> DataFrame:
+                 flag_col: str | None = None, edge_max_rows: int = EDGE_MAX_ROWS) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows (half to even), drawn without replacement.
 
     Each row gets a 64-bit hash of ``(seed, key)``; the sample is the rows
     with the smallest hashes, ties by key.  The result therefore depends only
     on the seed and the keys, never on partitioning or row order.  To find the
-    cut without sorting everything, rows are counted per hash bucket (the top
-    bits of the hash; one small row per bucket), whole buckets below the cut
-    are kept, and only the single bucket holding the cut is ranked.
+    cut without sorting everything, rows are counted per hash bucket (16 bits
+    of the hash at a time; at most 65,536 small rows reach the driver), whole
+    buckets below the cut are kept, and the bucket holding the cut is either
+    ranked -- when it has at most ``edge_max_rows`` rows -- or split again on
+    the next 16 bits, so the ranked group stays small at any data size.
 
     With ``flag_col`` every row is returned with a boolean membership column
     instead of only the sampled rows.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    hashed = df.withColumn("_h", h)
-    counts = hashed.groupBy(F.shiftrightunsigned("_h", 48).alias("_b")).count()
-    # one row per populated bucket: at most 65,536 rows reach the driver
-    rows = sorted((r["_b"], r["count"]) for r in counts.collect())
-    n = sum(c for _, c in rows)
-    m = _round_half_even(fraction * n)
-    cum, cut_bucket, need = 0, None, 0
-    for b, c in rows:
-        if cum + c >= m:
-            cut_bucket, need = b, m - cum
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
+    within = F.lit(True)        # rows inside the current prefix
+    member = F.lit(False)       # rows already known to be in the sample
+    need, first = None, True
+    chosen = None
+    for shift in (48, 32, 16, 0):
+        bucket = F.shiftrightunsigned("_h", shift).bitwiseAND(F.lit(0xFFFF))
+        counts = sorted((r["_b"], r["count"]) for r in
+                        hashed.where(within).groupBy(bucket.alias("_b")).count().collect())
+        if first:
+            need = _round_half_even(fraction * sum(c for _, c in counts))
+            first = False
+        cum, cut, cut_size = 0, None, 0
+        for b, c in counts:
+            if cum + c >= need:
+                cut, cut_size = b, c
+                break
+            cum += c
+        if cut is None:                       # everything inside the prefix is taken
+            member = member | within
             break
-        cum += c
-    bucket = F.shiftrightunsigned("_h", 48)
-    if cut_bucket is None:          # m == n
-        member = F.lit(True)
-        out = hashed.withColumn("_in", member)
-    else:
-        edge = hashed.where(bucket == F.lit(cut_bucket))
-        ranked = edge.withColumn("_r", F.row_number().over(
-            Window.partitionBy(F.lit(0)).orderBy("_h", key)))
-        chosen = ranked.where(F.col("_r") <= need).select(key).withColumn("_edge_in", F.lit(True))
+        member = member | (within & (bucket < F.lit(cut)))
+        need -= cum
+        within = within & (bucket == F.lit(cut))
+        if cut_size <= edge_max_rows or shift == 0:
+            if need > 0:
+                edge = hashed.where(within).select(key, "_h")
+                ranked = edge.withColumn("_r", F.row_number().over(
+                    Window.partitionBy(F.lit(0)).orderBy("_h", key)))
+                chosen = (ranked.where(F.col("_r") <= need).select(key)
+                          .withColumn("_edge_in", F.lit(True)))
+            break
+    if chosen is not None:
         out = (hashed.join(chosen, key, "left")
-               .withColumn("_in", (bucket < F.lit(cut_bucket))
-                           | F.coalesce(F.col("_edge_in"), F.lit(False)))
+               .withColumn("_in", member | F.coalesce(F.col("_edge_in"), F.lit(False)))
                .drop("_edge_in"))
+    else:
+        out = hashed.withColumn("_in", member)
     if flag_col:
         return out.withColumnRenamed("_in", flag_col).drop("_h")
     return out.where("_in").drop("_in", "_h")

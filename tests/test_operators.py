@@ -23,6 +23,14 @@ def test_exact_sample_size_and_invariance(spark):
     assert c != a and len(c) == len(a)
 
 
+def test_exact_sample_splits_large_cut_buckets(spark):
+    rows = [(f"k{i:05d}",) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string")
+    whole = {r.key for r in exact_sample(df, "key", 0.37, seed=9).collect()}
+    split = {r.key for r in exact_sample(df, "key", 0.37, seed=9, edge_max_rows=0).collect()}
+    assert whole == split and len(whole) == round(0.37 * 3000)
+
+
 def test_exact_sample_rounds_half_to_even(spark):
     df = spark.createDataFrame([(f"k{i}",) for i in range(5)], "key string")
     assert exact_sample(df, "key", 0.5).count() == 2      # round(2.5) == 2
