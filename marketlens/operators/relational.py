@@ -40,6 +40,10 @@ def share_of_total(df: DataFrame, value: str, out: str = "pct") -> DataFrame:
             .drop("_total"))
 
 
+#: Target number of distinct values numbered in one range partition.
+CODES_PER_PARTITION = 1_000_000
+
+
 def dense_codes(values: DataFrame, column: str, code_col: str = "code",
                 partitions: int | None = None) -> DataFrame:
     """1-based codes of the distinct non-NULL values of ``column`` in binary order.
@@ -51,7 +55,11 @@ def dense_codes(values: DataFrame, column: str, code_col: str = "code",
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     if partitions is None:
-        partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # each range partition is numbered in one window group: keep groups
+        # near a million values whatever the number of distinct values
+        n = distinct.count()
+        partitions = max(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                         -(-n // CODES_PER_PARTITION))
     shared_dir(values.sparkSession)  # registers a checkpoint folder when none is set
     # Range bounds come from a sample: checkpoint so that the numbering and
     # the partition sizes are computed from one and the same split.
