@@ -179,6 +179,52 @@ GROUP BY 1
 """
 
 
+def revenue_by_category_state(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                              products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Item revenue (price only, each item once) per English category and buyer state.
+
+    Items are first summed per (order, product), which map-side combines repeated
+    products of an order; the order's buyer state and the product's category are then
+    attached by key joins, and the final sum per (category, state) is combined
+    map-side again, so a hot category or state never gathers raw item rows in one task.
+    """
+    per_order_product = (items.groupBy("order_id", "product_id")
+                         .agg(F.sum("price").alias("amount")))
+    states = (orders.select("order_id", "customer_id")
+              .join(customers.select("customer_id", "customer_state"), "customer_id")
+              .select("order_id", "customer_state"))
+    categories = (products.select("product_id", "product_category_name")
+                  .join(translation.select("product_category_name",
+                                           "product_category_name_english"),
+                        "product_category_name")
+                  .select("product_id", "product_category_name_english"))
+    return (per_order_product.join(states, "order_id")
+            .join(categories, "product_id")
+            .groupBy("product_category_name_english", "customer_state")
+            .agg(F.sum("amount").cast("decimal(28,2)").alias("revenue")))
+
+
+def revenue_by_category_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue per (English category, buyer state) over all orders, whatever their status."""
+    t = MarketTables(spark, data_dir)
+    return revenue_by_category_state(t.unique("order_items", ["product_id", "price"]),
+                                     t.unique("market_orders", ["customer_id"]),
+                                     t.raw("customers"), t.raw("products"),
+                                     t.raw("category_translation"))
+
+
+REVENUE_BY_CATEGORY_STATE_SQL = f"""
+SELECT t.product_category_name_english, c.customer_state,
+       CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue
+FROM {q.unique('order_items')} i
+JOIN {q.unique('market_orders')} o USING (order_id)
+JOIN customers c USING (customer_id)
+JOIN products p USING (product_id)
+JOIN category_translation t USING (product_category_name)
+GROUP BY 1, 2
+"""
+
+
 def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Item revenue per purchase date over all orders, whatever their status.
 

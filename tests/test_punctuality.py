@@ -1,4 +1,4 @@
-"""Punctuality analyses against a brute-force count over hand-built rows."""
+"""Punctuality and category-by-state revenue analyses against brute-force results over hand-built rows."""
 
 import datetime as dt
 import math
@@ -72,3 +72,36 @@ def test_review_score_by_delay(spark):
     for week, scores in buckets.items():
         assert got[week][0] == len(scores)
         assert math.isclose(got[week][1], sum(scores) / len(scores))
+
+
+def test_revenue_by_category_state(spark):
+    from decimal import Decimal
+
+    from marketlens.plans.revenue import revenue_by_category_state
+
+    items = [("o1", "p1", Decimal("10.00")), ("o1", "p1", Decimal("5.50")),
+             ("o1", "p2", Decimal("1.25")), ("o2", "p1", Decimal("7.00")),
+             ("o3", "p3", Decimal("9.99")),      # product without a category
+             ("o4", "p2", Decimal("2.00"))]      # order without a buyer
+    orders = [("o1", "c1"), ("o2", "c2"), ("o3", "c1"), ("o4", "c9")]
+    customers = [("c1", "SP"), ("c2", "RJ")]
+    products = [("p1", "cama"), ("p2", "esporte"), ("p3", None)]
+    translation = [("cama", "bed"), ("esporte", "sports")]
+    expected = {}
+    cat = dict(products)
+    state = dict(customers)
+    eng = dict(translation)
+    buyer = dict(orders)
+    for oid, pid, price in items:
+        if cat.get(pid) in eng and buyer.get(oid) in state:
+            key = (eng[cat[pid]], state[buyer[oid]])
+            expected[key] = expected.get(key, Decimal(0)) + price
+    got = revenue_by_category_state(
+        spark.createDataFrame(items, "order_id string, product_id string, price decimal(10,2)"),
+        spark.createDataFrame(orders, "order_id string, customer_id string"),
+        spark.createDataFrame(customers, "customer_id string, customer_state string"),
+        spark.createDataFrame(products, "product_id string, product_category_name string"),
+        spark.createDataFrame(translation,
+                              "product_category_name string, product_category_name_english string"))
+    assert {(r.product_category_name_english, r.customer_state): r.revenue
+            for r in got.collect()} == expected
