@@ -225,6 +225,42 @@ GROUP BY 1, 2
 """
 
 
+def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Item price, freight and freight as a share of price per buyer state.
+
+    Items are summed per order first (map-side, within the order partitioning of
+    the deduplicated items), so only one row per order meets the buyer join.
+    """
+    per_order = items.groupBy("order_id").agg(F.sum("price").alias("price"),
+                                              F.sum("freight_value").alias("freight"))
+    return (per_order.join(orders.select("order_id", "customer_id"), "order_id")
+            .join(customers.select("customer_id", "customer_state"), "customer_id")
+            .groupBy("customer_state")
+            .agg(F.sum("price").cast("decimal(28,2)").alias("price"),
+                 F.sum("freight").cast("decimal(28,2)").alias("freight"))
+            .withColumn("freight_share",
+                        (F.col("freight") / F.col("price")).cast("double")))
+
+
+def freight_share_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shipping weighs most on buyers: freight against item price per buyer state."""
+    t = MarketTables(spark, data_dir)
+    return freight_share_by_state(t.unique("order_items", ["price", "freight_value"]),
+                                  t.unique("market_orders", ["customer_id"]),
+                                  t.raw("customers"))
+
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+SELECT c.customer_state, CAST(sum(i.price) AS DECIMAL(28,2)) AS price,
+       CAST(sum(i.freight_value) AS DECIMAL(28,2)) AS freight,
+       CAST(sum(i.freight_value) AS DOUBLE) / CAST(sum(i.price) AS DOUBLE) AS freight_share
+FROM {q.unique('order_items')} i
+JOIN {q.unique('market_orders')} o USING (order_id)
+JOIN customers c USING (customer_id)
+GROUP BY 1
+"""
+
+
 def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Item revenue per purchase date over all orders, whatever their status.
 

@@ -1,4 +1,4 @@
-"""Punctuality and category-by-state revenue analyses against brute-force results over hand-built rows."""
+"""Punctuality, category-by-state revenue and freight share analyses against brute-force results over hand-built rows."""
 
 import datetime as dt
 import math
@@ -105,3 +105,24 @@ def test_revenue_by_category_state(spark):
                               "product_category_name string, product_category_name_english string"))
     assert {(r.product_category_name_english, r.customer_state): r.revenue
             for r in got.collect()} == expected
+
+
+def test_freight_share_by_state(spark):
+    from decimal import Decimal
+
+    from marketlens.plans.revenue import freight_share_by_state
+
+    items = [("o1", Decimal("10.00"), Decimal("2.00")), ("o1", Decimal("30.00"), Decimal("3.00")),
+             ("o2", Decimal("5.00"), Decimal("5.00")), ("o3", Decimal("8.00"), Decimal("1.00")),
+             ("o9", Decimal("99.00"), Decimal("9.00"))]   # order that is not in the order table
+    orders = [("o1", "c1"), ("o2", "c2"), ("o3", "c1")]
+    customers = [("c1", "SP"), ("c2", "RJ")]
+    got = {r.customer_state: (r.price, r.freight, r.freight_share)
+           for r in freight_share_by_state(
+               spark.createDataFrame(items, "order_id string, price decimal(10,2), "
+                                            "freight_value decimal(10,2)"),
+               spark.createDataFrame(orders, "order_id string, customer_id string"),
+               spark.createDataFrame(customers, "customer_id string, customer_state string")
+           ).collect()}
+    assert got == {"SP": (Decimal("48.00"), Decimal("6.00"), 0.125),
+                   "RJ": (Decimal("5.00"), Decimal("5.00"), 1.0)}
