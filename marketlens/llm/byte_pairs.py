@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import map_batches, read_table
-from marketlens.llm.vocabularies import SPLIT_PATTERN, WordCache, vocabulary_path
+from marketlens.llm.vocabularies import SPLIT_PATTERN, WordCache, loaded, vocabulary_path
 
 
 class TreeEncoder:
@@ -104,9 +104,8 @@ class TreeEncoder:
         return b"".join(map(self.token_bytes.__getitem__, tokens))
 
 
-@functools.cache
 def load_encoder(path: str) -> tuple[TreeEncoder, WordCache]:
-    """Encoder of a rank file and its cache of words; one pair per process."""
+    """Encoder of a rank file and its cache of words."""
     with open(path, "rb") as file:
         encoder = TreeEncoder({base64.b64decode(token): int(rank)
                                for token, rank in map(bytes.split, file)})
@@ -129,7 +128,7 @@ def encode_texts(df: DataFrame, rank_file: str, id_col: str = "doc_id",
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = load_encoder(rank_file)[1]
+        _, words = loaded(load_encoder, rank_file)
         for batch in batches:
             for part in _slices(batch):
                 found = [words.encode(text or "") for text in part.column(1).to_pylist()]
@@ -146,7 +145,7 @@ def decode_ids(df: DataFrame, rank_file: str, id_col: str = "doc_id") -> DataFra
     """Append ``decoded``, the bytes that the column ``ids`` stands for (NULL ids: no bytes)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(rank_file)[0]
+        encoder, _ = loaded(load_encoder, rank_file)
         for batch in batches:
             for part in _slices(batch):
                 decoded = [encoder.decode(ids.values.to_numpy(zero_copy_only=False).tolist())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import map_batches, read_table
-from marketlens.llm.vocabularies import library_encoder, vocabulary_path
+from marketlens.llm.vocabularies import library_encoder, loaded, vocabulary_path
 
 #: Documents for each packing task and for each group that it sorts by length,
 #: and sequences that it keeps open.
@@ -78,7 +78,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_file)
+        encoder = loaded(library_encoder, tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import hash_sample, map_batches, read_table
-from marketlens.llm.vocabularies import library_encoder, vocabulary_path
+from marketlens.llm.vocabularies import library_encoder, loaded, vocabulary_path
 from marketlens.session import output_dir, run_id
 
 #: Documents and bytes of each that the dictionary is trained on, and its size.
@@ -47,7 +47,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, id_bytes: int) -> byt
     """Dictionary from the ids of about ``SAMPLE_DOCUMENTS`` texts; empty if they are too few."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_file)
+        encoder = loaded(library_encoder, tokenizer_file)
         for batch in batches:
             samples = [_serialise(encoder.encode(text or ""), id_bytes)[:SAMPLE_BYTES]
                        for text in batch.column(0).to_pylist()]
@@ -78,7 +78,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_file)
+        encoder = loaded(library_encoder, tokenizer_file)
         compressor = _compressor(dictionary)
         shard, block = TaskContext.get().partitionId(), 0
         doc_ids, counts, frames, size = [], [], [], 0
