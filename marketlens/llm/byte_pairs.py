@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,12 +112,11 @@ def load_encoder(path: str) -> tuple[TreeEncoder, WordCache]:
                                for token, rank in map(bytes.split, file)})
     matches = regex.compile(SPLIT_PATTERN)
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array([token for match in matches.findall(word)
-                          for token in encoder.encode(match.encode())], "<u4").tobytes()
-                for word in words]
+    def encode_word(word: str) -> bytes:
+        return array("I", [token for match in matches.findall(word)
+                           for token in encoder.encode(match.encode())]).tobytes()
 
-    return encoder, WordCache(encode_words)
+    return encoder, WordCache(encode_word)
 
 
 def encode_texts(df: DataFrame, rank_file: str, id_col: str = "doc_id",

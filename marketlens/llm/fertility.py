@@ -9,6 +9,7 @@ are taken from the corpus itself, per language and size class.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -59,11 +60,10 @@ def load_pieces(path: str) -> tuple[WordCache, np.ndarray]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes()
-                for ids in model.encode([word.removeprefix(" ") for word in words], num_threads=1)]
+    def encode_word(word: str) -> bytes:
+        return array("I", model.encode(word.removeprefix(" "))).tobytes()
 
-    return WordCache(encode_words), np.array([model.is_byte(i) for i in range(len(model))])
+    return WordCache(encode_word), np.array([model.is_byte(i) for i in range(len(model))])
 
 
 def measure_texts(docs: DataFrame, model_file: str) -> DataFrame:

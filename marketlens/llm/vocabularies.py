@@ -11,9 +11,8 @@ import functools
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-import numpy as np
 
 #: Split pattern of the byte-level rank files, as their distributor publishes it.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -41,32 +40,28 @@ def cut_at_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-class WordCache:
+class WordCache(dict):
     """Encodes texts word by word, each new word once.
 
-    ``encode_words`` turns a list of strings into little-endian unsigned
-    32-bit ids, one bytes object per string.  The cache is emptied when it
-    holds ``max_words``, so memory stays bounded on any corpus.
+    ``encode_word`` turns a string into little-endian unsigned 32-bit ids.  The
+    cache is emptied before a text when it holds ``max_words``, so memory stays
+    bounded on any corpus.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]],
-                 max_words: int = CACHE_WORDS):
-        self._encode_words = encode_words
+    def __init__(self, encode_word: Callable[[str], bytes], max_words: int = CACHE_WORDS):
+        super().__init__()
+        self._encode_word = encode_word
         self._max_words = max_words
-        self._known: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode_word(" " + word)
+        return ids
 
     def encode(self, text: str) -> bytes:
+        if len(self) >= self._max_words:
+            self.clear()
         first, *words = cut_at_words(text)
-        known = self._known
-        missing = set(words).difference(known)
-        if missing:
-            if len(known) + len(missing) > self._max_words:
-                known.clear()
-                missing = set(words)
-            order = list(missing)
-            known.update(zip(order, self._encode_words([" " + word for word in order])))
-        head = b"".join(self._encode_words([first])) if first else b""
-        return head + b"".join(map(known.__getitem__, words))
+        return self._encode_word(first) + b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=1)
@@ -83,18 +78,19 @@ def library_encoder(path: str) -> WordCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    model = tokenizer.model
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        # The split pattern leaves a space with ASCII letters whole, and byte-level files spell
-        # it with a dotted G, so the merges can start at once; this halves the time.
-        found = {word: array("I", [token.id for token in model.tokenize("\u0120" + word[1:])])
-                 .tobytes() for word in words
-                 if word.isascii() and word[1:].isalpha() and word[0] == " "}
-        others = [word for word in words if word not in found]
-        for word, encoding in zip(others, tokenizer.encode_batch_fast(
-                others, add_special_tokens=False)):
-            found[word] = array("I", encoding.ids).tobytes()
-        return [found[word] for word in words]
-
-    return WordCache(encode_words)
+    def encode(word: str) -> bytes:
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    merge, marks = tokenizer.model.tokenize, {mark: encode(mark) for mark in ",."}
+
+    def encode_word(word: str) -> bytes:
+        # The split pattern leaves a space with ASCII letters whole and a mark after them apart,
+        # and byte-level files spell that space with a dotted G, so the merges can start at once.
+        mark = marks.get(word[-1:], b"")
+        letters = word[1:-1] if mark else word[1:]
+        if letters.isascii() and letters.isalpha() and word[0] == " ":
+            merged = merge("\u0120" + letters)
+            return array("I", [token.id for token in merged]).tobytes() + mark
+        return encode(word)
+
+    return WordCache(encode_word)
