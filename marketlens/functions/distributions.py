@@ -1,116 +1,93 @@
 """Tail probabilities of the chi-square, F and Student t distributions.
 
-Spark SQL has no distribution functions, so the tests compute their
-p-values here: plain-Python routines for the regularised incomplete beta
-and gamma functions (continued fractions, as in the standard numerical
-literature), wrapped as Arrow-batched pandas UDFs.  They only ever see
-aggregated rows -- one per test -- never the data itself.
+Spark SQL has no distribution functions, so the tests compute their p-values
+here, in Arrow-batched pandas UDFs that only ever see aggregated rows, one per test.
+
+On a logarithmic scale around its centre, the density of each of these
+distributions is exp(h(d)) with a smooth concave h whose peak is h(0) = 0.  A tail is
+the integral of that beyond a point, divided by the whole integral.  Gauss-Legendre
+panels cover the range in which it matters, however narrow or wide it is, so
+the work and the accuracy are the same for any degrees of freedom.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
 
+#: Panels of an integral, and how far exp(h) falls, as a power of e, before it is left out.
+_PANELS = 60
+_FALL = 60.0
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
 
+def _beyond(h: Callable[[np.ndarray], np.ndarray], start: float, sign: int) -> tuple[float, float]:
+    """Integral of exp(h(d) - h(start)) from ``start`` away from the peak, and h(start)."""
+    top = float(h(np.array(start)))
+    if top == -math.inf:
+        return 0.0, top
+    near, far = 0.0, 1e-12
+    while top - h(np.array(start + sign * far)) < _FALL:
+        near, far = far, 2 * far
+    for _ in range(50):  # halving an interval of doubles
+        middle = (near + far) / 2
+        near, far = (middle, far) if top - h(np.array(start + sign * middle)) < _FALL \
+            else (near, middle)
+    edges = np.linspace(0.0, far, _PANELS + 1)
+    half = (edges[1:] - edges[:-1])[:, None] / 2
+    points = edges[:-1, None] + half * (1 + _NODES)
+    return float((np.exp(h(start + sign * points) - top) * _WEIGHTS * half).sum()), top
 
-def gammaincc(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term, total, ap = 1.0 / a, 1.0 / a, a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c, d = 1.0 / _TINY, 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+
+def _upper_tail(h: Callable[[np.ndarray], np.ndarray], start: float) -> float:
+    """Share of the integral of exp(h) beyond ``start``."""
+    whole = _beyond(h, 0.0, 1)[0] + _beyond(h, 0.0, -1)[0]
+    area, top = _beyond(h, start, 1 if start >= 0 else -1)
+    share = area / whole * math.exp(top)
+    return share if start >= 0 else 1.0 - share
 
 
 def chi2_sf(x: float, df: float) -> float:
     """P(X > x) for X ~ chi-square(df)."""
-    if x is None or df is None or math.isnan(x) or df <= 0:
+    if x is None or df is None or math.isnan(x) or not df > 0:
         return float("nan")
-    return gammaincc(df / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    return _upper_tail(lambda d: df / 2 * (d - np.expm1(np.minimum(d, 700.0))), math.log(x / df))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
     """P(X > f) for X ~ F(d1, d2)."""
-    if f is None or math.isnan(f) or d1 <= 0 or d2 <= 0:
+    if f is None or math.isnan(f) or not d1 > 0 or not d2 > 0:
         return float("nan")
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    if f == math.inf:
+        return 0.0
+    a, b, sign = d1 / 2, d2 / 2, 1
+    if a > b:  # the mirrored density loses less to rounding
+        a, b, sign = b, a, -1
+    share = a / (a + b)
+
+    def h(d: np.ndarray) -> np.ndarray:
+        d = sign * d
+        near = np.log1p(share * np.expm1(np.minimum(d, 600.0)))
+        return a * d - (a + b) * (near + np.maximum(d - 600.0, 0.0))
+
+    return _upper_tail(h, math.log(f))
 
 
 def t_two_sided(t: float, df: float) -> float:
-    """P(|T| > |t|) for T ~ Student t(df)."""
-    if t is None or math.isnan(t) or df is None or math.isnan(df) or df <= 0:
+    """P(|T| > |t|) for T ~ Student t(df), the tail of F(1, df) at the square of t."""
+    if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
         return float("nan")
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return f_sf(t * t, 1.0, df)
 
 
 def t_cdf(t: float, df: float) -> float:
@@ -119,23 +96,20 @@ def t_cdf(t: float, df: float) -> float:
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Inverse of the Student t distribution function (bisection)."""
+    """Inverse of the Student t distribution function, by halving an interval."""
     if df is None or math.isnan(df) or df <= 0 or not 0.0 < p < 1.0:
         return float("nan")
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > p:
-        lo *= 2.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-12 * max(1.0, abs(mid)):
+    if p < 0.5:
+        return -t_quantile(1.0 - p, df)
+    low, high = 0.0, 1.0
+    while t_cdf(high, df) < p:
+        low, high = high, 2 * high
+    while high - low > 1e-13 * high:
+        middle = (low + high) / 2
+        if middle in (low, high):
             break
-    return 0.5 * (lo + hi)
+        low, high = (middle, high) if t_cdf(middle, df) < p else (low, middle)
+    return (low + high) / 2
 
 
 def _nullable(fn, *cols: pd.Series) -> pd.Series:

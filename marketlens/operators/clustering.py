@@ -10,6 +10,7 @@ eigenproblem is solved on the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -39,60 +40,87 @@ def _order_centres(centres):
     return sorted([tuple(float(x) for x in c) for c in centres])
 
 
-def total_sum_of_squares(points: DataFrame, cols: list[str]) -> float:
-    """Sum of squared distances to the overall mean (the k = 1 within-cluster cost)."""
-    aggs = [F.var_pop(c) * F.count(F.lit(1)) for c in cols]
-    row = points.agg(*[a.alias(f"_v{i}") for i, a in enumerate(aggs)]).first()
-    return float(sum(row[f"_v{i}"] or 0.0 for i in range(len(cols))))
+def distinct_points(points: DataFrame, cols: list[str]) -> DataFrame:
+    """Each combination of ``cols`` once, with its number of rows as ``weight``."""
+    return points.groupBy(*cols).agg(F.count(F.lit(1)).alias("weight"))
 
 
-def mllib_kmeans(points: DataFrame, cols: list[str], k: int, seeds: list[int],
-                 max_iter: int = 20):
-    """Best of several MLlib fits: (centres, training cost).
+def spread(points: DataFrame, cols: list[str], centres) -> float:
+    """Weighted sum of squared distances to the nearest centre."""
+    least = F.least(*(_sq_dist(cols, c) for c in centres)) if len(centres) > 1 \
+        else _sq_dist(cols, centres[0])
+    return float(points.agg(F.sum(F.col("weight") * least)).first()[0] or 0.0)
 
-    Each fit is a sequence of small Spark jobs, one per Lloyd iteration, so
-    the iteration cap bounds the cost; :func:`lloyd_refine` finishes the
-    iterations exactly where a fixed point is required.
+
+def mllib_kmeans(points: DataFrame, cols: list[str], k: int, seeds: list[int]):
+    """Best of several MLlib fits of weighted points, each run until its centres rest.
+
+    Returns (centres, cost); :func:`lloyd_refine` makes sure of a fixed point.
     """
     vectors = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
     best = None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
-                       predictionCol="_pred").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=100_000, tol=1e-6, featuresCol="_features",
+                       predictionCol="_pred", weightCol="weight").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[1]:
             best = ([list(c) for c in model.clusterCenters()], cost)
     return best
 
 
-def lloyd_refine(points: DataFrame, cols: list[str], centres, max_rounds: int = 100):
-    """Lloyd iterations until no point changes cluster.
+def lloyd_refine(points: DataFrame, cols: list[str], centres):
+    """Lloyd iterations over weighted points until no point changes cluster.
 
     Centres are numbered by ascending coordinates (first column, then the
     next).  Each round is one pass that assigns every point under the
     previous and the current centres, counts the points whose cluster
     differs, and averages the points per cluster under the current centres.
+    Raises an error if centres return although points still move.
     """
     current = _order_centres(centres)
-    previous = None
-    for _ in range(max_rounds):
+    previous, seen = None, set()
+    while True:
         cur = nearest(cols, current)
         prev = nearest(cols, previous) if previous is not None else F.lit(-1)
-        stats = (points.select(cur.alias("_c"), prev.alias("_p"), *cols)
+        weight = F.col("weight")
+        stats = (points.select(cur.alias("_c"), prev.alias("_p"), "weight", *cols)
                  .groupBy("_c")
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.sum((F.col("_c") != F.col("_p")).cast("long")).alias("_moved"),
-                      *[F.avg(c).alias(c) for c in cols])
+                 .agg(F.sum((F.col("_c") != F.col("_p")).cast("long")).alias("_moved"),
+                      *[(F.sum(weight * F.col(c)) / F.sum(weight)).alias(c) for c in cols])
                  .collect())
-        moved = sum(r["_moved"] for r in stats)
-        if previous is not None and moved == 0:
+        if previous is not None and sum(r["_moved"] for r in stats) == 0:
             return current
         means = {r["_c"]: [r[c] for c in cols] for r in stats}
-        nxt = [means.get(i + 1, list(current[i])) for i in range(len(current))]
-        previous, current = current, _order_centres(nxt)
+        previous = current
+        current = _order_centres([means.get(i + 1, list(c)) for i, c in enumerate(current)])
         if previous == current:
             return current
-    return current
+        if tuple(current) in seen:
+            raise RuntimeError("k-means does not come to rest on these points")
+        seen.add(tuple(current))
+
+
+def elbow_costs(points: DataFrame, cols: list[str], k_max: int, seeds: list[int],
+                parallel: int = 4) -> list[float]:
+    """Cost of k-means on weighted points for k = 1..k_max; it never rises with k.
+
+    The fits run side by side.  Where one ends above the cost of fewer clusters,
+    it starts again from those and the point farthest from them.
+    """
+    means = points.agg(*[F.sum(F.col("weight") * F.col(c)) / F.sum("weight") for c in cols]).first()
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        fits = list(pool.map(lambda k: mllib_kmeans(points, cols, k, seeds), range(2, k_max + 1)))
+    centres, costs = [list(means)], [spread(points, cols, [list(means)])]
+    for found, cost in fits:
+        if cost > costs[-1]:
+            least = F.least(*(_sq_dist(cols, c) for c in centres)) if len(centres) > 1 \
+                else _sq_dist(cols, centres[0])
+            farthest = points.agg(F.max_by(F.struct(*cols), least)).first()[0]
+            found = lloyd_refine(points, cols, [*centres, list(farthest)])
+            cost = min(costs[-1], spread(points, cols, found))
+        centres = found
+        costs.append(float(cost))
+    return costs
 
 
 def principal_axes(points: DataFrame, cols: list[str], k: int = 2) -> np.ndarray:

@@ -86,67 +86,47 @@ def _round_half_even(x: float) -> int:
     return int(round(x))
 
 
-#: Largest hash bucket ranked in one task when cutting an exact sample.
-EDGE_MAX_ROWS = 200_000
-
-
 def exact_sample(df: DataFrame, key: str, fraction: float, seed: int = 123,
-                 flag_col: str | None = None, edge_max_rows: int = EDGE_MAX_ROWS) -> DataFrame:
+                 flag_col: str | None = None) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows (half to even), drawn without replacement.
 
-    Each row gets a 64-bit hash of ``(seed, key)``; the sample is the rows
-    with the smallest hashes, ties by key.  The result therefore depends only
-    on the seed and the keys, never on partitioning or row order.  To find the
-    cut without sorting everything, rows are counted per hash bucket (16 bits
-    of the hash at a time; at most 65,536 small rows reach the driver), whole
-    buckets below the cut are kept, and the bucket holding the cut is either
-    ranked -- when it has at most ``edge_max_rows`` rows -- or split again on
-    the next 16 bits, so the ranked group stays small at any data size.
+    Each row gets a 64-bit hash of ``(seed, key)``; the sample is the rows with
+    the smallest hashes, ties by key.  It therefore depends only on the seed and
+    the keys, never on partitioning or row order.  The last hash that belongs to
+    it is found 16 bits at a time, by counting the rows of each value (at most
+    65,536 small rows reach the driver), and the sample is a filter on it.
 
     With ``flag_col`` every row is returned with a boolean membership column
     instead of only the sampled rows.
     """
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    within = F.lit(True)        # rows inside the current prefix
-    member = F.lit(False)       # rows already known to be in the sample
-    need, first = None, True
-    chosen = None
+    hashed = df.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
+    cut, need = 0, None
     for shift in (48, 32, 16, 0):
-        bucket = F.shiftrightunsigned("_h", shift).bitwiseAND(F.lit(0xFFFF))
-        counts = sorted((r["_b"], r["count"]) for r in
-                        hashed.where(within).groupBy(bucket.alias("_b")).count().collect())
-        if first:
-            need = _round_half_even(fraction * sum(c for _, c in counts))
-            first = False
-        cum, cut, cut_size = 0, None, 0
-        for b, c in counts:
-            if cum + c >= need:
-                cut, cut_size = b, c
+        same = F.shiftrightunsigned("_h", shift + 16) == cut if shift < 48 else F.lit(True)
+        part = F.shiftrightunsigned("_h", shift).bitwiseAND(F.lit(0xFFFF)).alias("_b")
+        counts = sorted((row["_b"], row["count"])
+                        for row in hashed.where(same).groupBy(part).count().collect())
+        if need is None:
+            need = _round_half_even(fraction * sum(count for _, count in counts))
+            if need == 0:
+                break
+        for value, count in counts:
+            if need <= count:
                 break
-            cum += c
-        if cut is None:                       # everything inside the prefix is taken
-            member = member | within
-            break
-        member = member | (within & (bucket < F.lit(cut)))
-        need -= cum
-        within = within & (bucket == F.lit(cut))
-        if cut_size <= edge_max_rows or shift == 0:
-            if need > 0:
-                edge = hashed.where(within).select(key, "_h")
-                ranked = edge.withColumn("_r", F.row_number().over(
-                    Window.partitionBy(F.lit(0)).orderBy("_h", key)))
-                chosen = (ranked.where(F.col("_r") <= need).select(key)
-                          .withColumn("_edge_in", F.lit(True)))
-            break
-    if chosen is not None:
-        out = (hashed.join(chosen, key, "left")
-               .withColumn("_in", member | F.coalesce(F.col("_edge_in"), F.lit(False)))
-               .drop("_edge_in"))
+            need -= count
+        cut = cut << 16 | value
+    if need:
+        last = cut - (1 << 64) if cut >> 63 else cut
+        ties = hashed.where(F.col("_h") == last).select(key).orderBy(key).limit(need)
+        last_key = ties.agg(F.max(key)).first()[0]
+        # Hashes are ordered as unsigned numbers, which flipping the sign bit makes comparable.
+        sign = -(1 << 63)
+        own = F.xxhash64(F.lit(seed), F.col(key))
+        member = (own.bitwiseXOR(F.lit(sign)) < F.lit(last ^ sign)) | (
+            (own == last) & (F.col(key) <= F.lit(last_key)))
     else:
-        out = hashed.withColumn("_in", member)
-    if flag_col:
-        return out.withColumnRenamed("_in", flag_col).drop("_h")
-    return out.where("_in").drop("_in", "_h")
+        member = F.lit(False)
+    return df.withColumn(flag_col, member) if flag_col else df.where(member)
 
 
 def chronological_split(df: DataFrame, keys: list[str], pos: str = "pos",

@@ -112,12 +112,14 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     ``r`` is NULL when either column is constant.
     """
+    # A constant column can get a tiny deviation from rounding, so its extremes decide.
+    varies = {name: F.min(name) < F.max(name) for name in columns}
     exprs = []
     for i, a in enumerate(columns):
         for b in columns[i:]:
             xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            exprs.append(F.try_divide(F.covar_samp(xa, xb),
-                                      F.stddev_samp(xa) * F.stddev_samp(xb)).alias(f"{a}|{b}"))
+            r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
+            exprs.append(F.when(varies[a] & varies[b], r).alias(f"{a}|{b}"))
     wide = df.agg(*exprs)
     pairs = []
     for i, a in enumerate(columns):
@@ -181,7 +183,8 @@ def z_scores(df: DataFrame, columns: list[str], suffix: str = "_z") -> DataFrame
     with zero or undefined deviation gives NULL z values.
     """
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in columns],
-                   *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s_{c}") for c in columns])
+                   *[F.when(F.min(c) < F.max(c), F.stddev_samp(F.col(c).cast("double")))
+                     .alias(f"_s_{c}") for c in columns])
     out = df.crossJoin(F.broadcast(stats))
     for c in columns:
         sd = F.col(f"_s_{c}")

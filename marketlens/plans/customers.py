@@ -145,3 +145,42 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_item_id,
       FROM i)
 WHERE rn = 1
 """
+
+
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Persons by the month of their first purchase who buy again so many months later.
+
+    A person with very many orders is reduced to distinct months before the months of
+    one person meet.
+    """
+    purchases = orders.select(
+        "customer_id", F.trunc(parse_timestamp("order_purchase_timestamp"), "month").alias("month"))
+    months = purchases.where("month is not null").join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id") \
+        .select("customer_unique_id", "month").distinct()
+    first = months.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    return months.join(first, "customer_unique_id").groupBy("cohort_month", later).agg(
+        F.count(F.lit(1)).alias("buyers")).join(sizes, "cohort_month").select(
+        "cohort_month", "months_later", "buyers", "cohort_size",
+        (F.col("buyers") / F.col("cohort_size")).alias("retention"))
+
+
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers that buys again in later months."""
+    t = MarketTables(spark, data_dir)
+    return customer_cohort_retention(
+        t.unique("market_orders", ["customer_id", "order_purchase_timestamp"]), t.raw("customers"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH p AS (SELECT DISTINCT c.customer_unique_id AS person,
+                  CAST(date_trunc('month', {q.parse_ts('o.order_purchase_timestamp')}) AS DATE) AS m
+           FROM market_orders o JOIN customers c USING (customer_id)),
+d AS (SELECT person, m, min(m) OVER (PARTITION BY person) AS first FROM p WHERE m IS NOT NULL),
+s AS (SELECT first, count(DISTINCT person) AS n FROM d GROUP BY 1)
+SELECT d.first AS cohort_month, CAST(datediff('month', d.first, d.m) AS INTEGER) AS months_later,
+       count(*) AS buyers, any_value(s.n) AS cohort_size, count(*) / any_value(s.n) AS retention
+FROM d JOIN s ON s.first = d.first GROUP BY 1, 2
+"""

@@ -13,26 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType)
 
-from marketlens.functions.distributions import t_two_sided
+from marketlens.functions.distributions import f_sf_udf, t_two_sided
+from marketlens.operators.profile import exact_quantiles
 from marketlens.operators.relational import encode, exact_sample
 from marketlens.operators.stats import chi_square_independence, correlation_matrix
 from marketlens.plans import sqlparts as q
-from marketlens.session import output_dir
+from marketlens.session import output_dir, ship_package
 from marketlens.sources.sinks import write_and_read
 from marketlens.sources.tables import MarketTables
 
 FEATURES = ["order_code", "total_revenue", "num_item", "state_code", "category_code"]
 
 
-def order_features(items: DataFrame, orders: DataFrame, products: DataFrame,
-                   translation: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per order: revenue with freight, item count, and the first item's state and category.
-
-    ``num_item`` is the largest item number; state and English category come
-    from the item with the lowest item number.  Order id, state and category
-    are then encoded as 1-based codes in binary order of their distinct
-    values, and orders with any NULL are dropped.
-    """
+def order_rows(items: DataFrame, orders: DataFrame, products: DataFrame,
+               translation: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order: revenue with freight, largest item number, and the state and English
+    category of the item with the lowest number."""
     english = (products.select("product_id", "product_category_name")
                .join(translation, "product_category_name", "left")
                .select("product_id", F.col("product_category_name_english").alias("category")))
@@ -41,14 +37,22 @@ def order_features(items: DataFrame, orders: DataFrame, products: DataFrame,
             .join(english, "product_id")
             .join(customers.select("customer_id", "customer_state"), "customer_id"))
     first = F.min(F.struct("order_item_id", "customer_state", "category"))
-    per_order = (rows.groupBy("order_id")
-                 .agg(F.sum(F.col("price") + F.col("freight_value")).cast("decimal(28,2)")
-                      .alias("total_revenue"),
-                      F.max("order_item_id").alias("num_item"),
-                      first.alias("_first"))
-                 .select("order_id", "total_revenue", "num_item",
-                         F.col("_first.customer_state").alias("state"),
-                         F.col("_first.category").alias("category")))
+    return (rows.groupBy("order_id")
+            .agg(F.sum(F.col("price") + F.col("freight_value")).cast("decimal(28,2)")
+                 .alias("total_revenue"),
+                 F.max("order_item_id").alias("num_item"),
+                 first.alias("_first"))
+            .select("order_id", "total_revenue", "num_item",
+                    F.col("_first.customer_state").alias("state"),
+                    F.col("_first.category").alias("category")))
+
+
+def order_features(per_order: DataFrame) -> DataFrame:
+    """Order rows with id, state and category as 1-based codes in binary order.
+
+    Every encoding reads its input several times, so ``per_order`` should be a
+    written table.  Orders with any NULL are dropped.
+    """
     coded = encode(encode(encode(per_order, "order_id", "order_code"),
                           "state", "state_code"), "category", "category_code")
     return (coded.select("order_id", "order_code", "total_revenue", "num_item",
@@ -57,12 +61,13 @@ def order_features(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def order_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded features of every order; the joins behind them run once."""
     t = MarketTables(spark, data_dir)
-    return order_features(t.clean("order_items", ["order_item_id", "product_id", "price",
-                                                  "freight_value"]),
-                          t.clean("market_orders", ["customer_id"]),
-                          t.clean("products"), t.raw("category_translation"),
-                          t.clean("customers"))
+    rows = order_rows(t.clean("order_items", ["order_item_id", "product_id", "price",
+                                              "freight_value"]),
+                      t.clean("market_orders", ["customer_id"]),
+                      t.clean("products"), t.raw("category_translation"), t.clean("customers"))
+    return order_features(write_and_read(rows, output_dir(spark, "order_rows")))
 
 
 _FEATURES_BASE_SQL = f"""
@@ -112,7 +117,7 @@ def features_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     aggregates over the same rows) read the features more than once; reading
     a written table costs one scan instead of rebuilding the joins each time.
     """
-    return write_and_read(order_features_job(spark, data_dir), output_dir(spark, f"{job}/features", data_dir))
+    return write_and_read(order_features_job(spark, data_dir), output_dir(spark, f"{job}/features"))
 
 
 def order_feature_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,26 +241,55 @@ def order_revenue_model(features: DataFrame, split: DataFrame) -> tuple[DataFram
     return spark.createDataFrame(out, _MODEL_SCHEMA), scored
 
 
-def _model_parts(spark: SparkSession, data_dir: str, out: str | None):
-    """Features, the written split, and the fitted model of one data folder.
+def _model_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fitted model and the scored test orders of one data folder.
 
-    The split is written first and read back, so the model, its predictions
-    and any later reader use the same train and test membership.
+    The features and the split are written and read back, as the fit and the
+    scores read them several times.
     """
-    base = out or output_dir(spark, "order_revenue_model", data_dir)
+    base = output_dir(spark, "order_revenue_model")
     features = write_and_read(order_features_job(spark, data_dir), f"{base}/features")
     split = write_and_read(order_revenue_split(features), f"{base}/split")
-    model, scored = order_revenue_model(features, split)
-    return model, scored, base
+    return order_revenue_model(features, split)
 
 
 def order_revenue_model_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    model, _, base = _model_parts(spark, data_dir, out)
-    return write_and_read(model, f"{base}/model")
+    model, _ = _model_parts(spark, data_dir)
+    return write_and_read(model, f"{out or output_dir(spark, 'order_revenue_model')}/model")
+
+
+def order_revenue_model_summary(train: DataFrame) -> DataFrame:
+    """One row about the whole fit: residual quartiles and error, and the F test."""
+    ship_package(train.sparkSession)
+    fit = fit_ols(train)
+    residuals = predict(train, fit["beta"])
+    points = exact_quantiles(residuals, "residual", [0.0, 0.25, 0.5, 0.75, 1.0])
+    square = F.col("residual") ** 2
+    sums = residuals.agg(F.count(F.lit(1)).alias("n_train"),
+                         F.sum(square).alias("_sse"),
+                         (F.var_pop(F.col("total_revenue").cast("double")) * F.count(F.lit(1)))
+                         .alias("_sst"))
+    names = ("min", "q1", "median", "q3", "max")
+    dof = F.col("n_train") - len(TERMS)
+    error = F.when(dof > 0, F.col("_sse") / dof)
+    return sums.select(
+        "n_train", *(F.lit(value).alias(f"residual_{name}")
+                     for name, value in zip(names, points.values())),
+        F.sqrt(error).alias("residual_std_error"), dof.cast("long").alias("df_residual"),
+        F.try_divide((F.col("_sst") - F.col("_sse")) / 2, error).alias("f")).withColumn(
+        "p_value", f_sf_udf("f", F.lit(2.0), F.col("df_residual").cast("double")))
+
+
+def order_revenue_model_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the revenue regression as a whole on the orders that it was fitted on."""
+    features = features_table(spark, data_dir, "order_revenue_model_summary")
+    return order_revenue_model_summary(
+        features.join(order_revenue_split(features).where("split = 'train'"), "order_id"))
 
 
 def order_revenue_predictions_job(spark: SparkSession, data_dir: str,
                                   out: str | None = None) -> DataFrame:
     """Prediction and residual of every test order under the fitted revenue model."""
-    _, scored, base = _model_parts(spark, data_dir, out)
+    _, scored = _model_parts(spark, data_dir)
+    base = out or output_dir(spark, "order_revenue_predictions")
     return write_and_read(scored, f"{base}/predictions")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import profile
 from marketlens.sources.schemas import PROFILED_TABLES, RAW_SCHEMAS
-from marketlens.sources.tables import MarketTables
+from marketlens.sources.tables import MarketTables, table_path
 
 SUMMARISED_TABLES = ["order_items", "order_payments", "products", "geolocation", "order_reviews"]
 
@@ -18,9 +18,10 @@ def null_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position, name and Spark type of every column of the raw extracts, with row counts."""
-    t = MarketTables(spark, data_dir)
-    return profile.union_all([profile.table_profile(t.raw(n), n) for n in PROFILED_TABLES])
+    """Position, name and Spark type of every column as the files hold them, with row counts."""
+    return profile.union_all([
+        profile.table_profile(spark.read.parquet(table_path(data_dir, n)), n)
+        for n in PROFILED_TABLES])
 
 
 def summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:

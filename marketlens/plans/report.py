@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import customers, reviews, revenue, rfm, seasonal
 from marketlens.session import output_dir
-from marketlens.sources.sinks import is_complete, write_table
-from marketlens.sources.tables import MarketTables
+from marketlens.sources.schemas import RAW_SCHEMAS
+from marketlens.sources.sinks import input_version, is_complete, write_table
+from marketlens.sources.tables import MarketTables, table_path
 
 
 def _top_row(df: DataFrame, analysis: str, key, value: str, key_order=None) -> DataFrame:
@@ -74,24 +75,26 @@ def report_analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def marketplace_report_run(spark: SparkSession, data_dir: str, out: str,
                            parallel: int = 4) -> DataFrame:
-    """Run every report analysis, writing each result to ``out/<analysis>``.
+    """Run every report analysis, writing each result to ``out/<input version>/<analysis>``.
 
     Each folder is written atomically, so it is complete or absent; a
-    restarted run skips the analyses whose folder already exists.  Up to
+    restarted run skips the analyses whose folder already exists, while changed
+    input files have a version and folders of their own.  Up to
     ``parallel`` analyses are submitted at once, so the many small jobs of
     the report share the cluster instead of running one after another.
     Returns one row per analysis with the number of rows of its result.
     """
     analyses = report_analyses()
+    out = f"{out.rstrip('/')}/{input_version(spark, [table_path(data_dir, t) for t in RAW_SCHEMAS])}"
 
     def run(name: str) -> None:
-        path = f"{out.rstrip('/')}/{name}"
+        path = f"{out}/{name}"
         if not is_complete(spark, path):
             write_table(analyses[name](spark, data_dir), path)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run, analyses))
-    counts = [spark.read.parquet(f"{out.rstrip('/')}/{name}")
+    counts = [spark.read.parquet(f"{out}/{name}")
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
               for name in analyses]
     return reduce(DataFrame.unionByName, counts)

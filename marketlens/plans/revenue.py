@@ -96,7 +96,8 @@ def seller_state_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_state_revenue_unweighted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """True item revenue per seller state, each item once, for sellers with a recorded location."""
-    return seller_state_revenue(MarketTables(spark, data_dir), weighted=False)
+    return seller_state_revenue(MarketTables(spark, data_dir), weighted=False).withColumn(
+        "revenue", F.col("revenue").cast("decimal(28,2)"))
 
 
 _WEIGHTED_ITEMS_SQL = f"""
@@ -228,10 +229,12 @@ GROUP BY 1, 2
 def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Item price, freight and freight as a share of price per buyer state.
 
+    Items of unknown freight are left out, as their price would lower the share.
     Items are summed per order first (map-side, within the order partitioning of
     the deduplicated items), so only one row per order meets the buyer join.
     """
-    per_order = items.groupBy("order_id").agg(F.sum("price").alias("price"),
+    known = items.where("freight_value is not null")
+    per_order = known.groupBy("order_id").agg(F.sum("price").alias("price"),
                                               F.sum("freight_value").alias("freight"))
     return (per_order.join(orders.select("order_id", "customer_id"), "order_id")
             .join(customers.select("customer_id", "customer_state"), "customer_id")
@@ -257,6 +260,7 @@ SELECT c.customer_state, CAST(sum(i.price) AS DECIMAL(28,2)) AS price,
 FROM {q.unique('order_items')} i
 JOIN {q.unique('market_orders')} o USING (order_id)
 JOIN customers c USING (customer_id)
+WHERE i.freight_value IS NOT NULL
 GROUP BY 1
 """
 

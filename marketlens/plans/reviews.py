@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import WORD_PATTERN_RE2, words
-from marketlens.operators.joins import bounded_broadcast
 from marketlens.operators.relational import top_k
 from marketlens.plans import sqlparts as q
 from marketlens.sources.tables import MarketTables
@@ -14,7 +13,7 @@ from marketlens.sources.tables import MarketTables
 
 def _stop_list(stop_words: DataFrame, langs: list[str] | None) -> DataFrame:
     chosen = stop_words if langs is None else stop_words.where(F.col("lang").isin(*langs))
-    return bounded_broadcast(chosen.select(F.lower("word").alias("word")).distinct())
+    return chosen.select(F.lower("word").alias("word")).distinct()
 
 
 def title_weighted_word_counts(reviews: DataFrame, stop_words: DataFrame,
@@ -63,6 +62,34 @@ def review_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_word_counts(t.raw("order_reviews"), t.raw("stop_words"))
 
 
+def review_word_scores(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Mean score of the reviews with each word, and how far it lies from the mean of all.
+
+    A review counts once for each of its words.  ``z`` compares the mean with
+    that of all reviews that have a word left, in standard errors.
+    """
+    found = F.array_distinct(F.concat(words("review_comment_title"),
+                                      words("review_comment_message")))
+    tokens = reviews.select("review_id", "order_id", "review_score", F.explode(found).alias("word")) \
+        .join(_stop_list(stop_words, None), "word", "left_anti")
+    score = F.col("review_score").cast("double")
+    every = tokens.groupBy("review_id", "order_id").agg(F.first("review_score")
+                                                        .alias("review_score")).agg(
+        F.avg(score).alias("m"),
+        F.when(F.min(score) < F.max(score), F.stddev_samp(score)).alias("s"))
+    by_word = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"),
+                                         F.avg(score).alias("mean_score"))
+    return by_word.crossJoin(every).select(
+        "word", "reviews", "mean_score",
+        ((F.col("mean_score") - F.col("m")) / (F.col("s") / F.sqrt("reviews"))).alias("z"))
+
+
+def review_word_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark bad and good reviews."""
+    t = MarketTables(spark, data_dir)
+    return review_word_scores(t.raw("order_reviews"), t.raw("stop_words"))
+
+
 def _tokens_sql(expr: str) -> str:
     return f"regexp_extract_all(lower(coalesce({expr}, '')), '{WORD_PATTERN_RE2}')"
 
@@ -92,3 +119,17 @@ SELECT word, count(*) AS n FROM w
 WHERE word NOT IN (SELECT lower(word) FROM stop_words)
 GROUP BY 1
 """
+
+REVIEW_WORD_SCORES_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT review_id, order_id, review_score, unnest(list_concat(
+         {_tokens_sql('review_comment_title')}, {_tokens_sql('review_comment_message')})) AS word
+  FROM order_reviews),
+k AS (SELECT * FROM t WHERE word NOT IN (SELECT lower(word) FROM stop_words)),
+a AS (SELECT avg(review_score) AS m, stddev_samp(review_score) AS s
+      FROM (SELECT DISTINCT review_id, order_id, review_score FROM k))
+SELECT word, count(*) AS reviews, avg(review_score) AS mean_score,
+       CASE WHEN any_value(s) > 0
+            THEN (avg(review_score) - any_value(m)) / (any_value(s) / sqrt(count(*))) END AS z
+FROM k, a GROUP BY word
+"""

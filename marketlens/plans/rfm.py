@@ -11,14 +11,13 @@ the monetary value, which is exactly the sum over the paired rows.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import parse_timestamp
-from marketlens.operators.clustering import (lloyd_refine, mllib_kmeans, nearest,
-                                             principal_axes, total_sum_of_squares)
+from marketlens.operators.clustering import (distinct_points, elbow_costs, lloyd_refine,
+                                             mllib_kmeans, nearest, principal_axes)
 from marketlens.operators.relational import exact_sample
 from marketlens.operators.stats import z_scores
 from marketlens.plans import sqlparts as q
@@ -121,7 +120,7 @@ def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM features written once: standardising reads them twice (statistics,
     then rows), which would otherwise repeat the four-table join."""
     return write_and_read(rfm_features_job(spark, data_dir),
-                          output_dir(spark, "rfm_features", data_dir))
+                          output_dir(spark, "rfm_features"))
 
 
 def rfm_standardized_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +140,10 @@ FROM f, s
 """
 
 
-def _points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Standardised persons without NULL z, written once so iterative fits reread
-    a short lineage."""
-    path = out or output_dir(spark, "rfm_points", data_dir)
-    z = rfm_standardized_job(spark, data_dir).na.drop("any", subset=Z)
-    return write_and_read(z, path)
+def _points(features: DataFrame) -> DataFrame:
+    """Standardised persons without NULL z, written once for fits that read them often."""
+    z = rfm_standardized(features).na.drop("any", subset=Z)
+    return write_and_read(z, output_dir(features.sparkSession, "rfm_points"))
 
 
 def customer_sample(points: DataFrame, fraction: float = 0.1, seed: int = 123) -> DataFrame:
@@ -159,50 +156,77 @@ def customer_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_sample(rfm_standardized_job(spark, data_dir))
 
 
-def rfm_elbow_curve(points: DataFrame, k_max: int = 10, seeds: tuple[int, ...] = (1,),
-                    parallel: int = 4) -> DataFrame:
-    """Within-cluster sum of squares of k-means for k = 1..k_max over all points."""
-    spark = points.sparkSession
+def rfm_elbow_curve(points: DataFrame, k_max: int = 10, seeds: tuple[int, ...] = (1, 2)
+                    ) -> DataFrame:
+    """Within-cluster sum of squares of k-means for k = 1..k_max over all points.
 
-    def cost(k: int) -> float:
-        if k == 1:
-            return total_sum_of_squares(points, Z)
-        return float(mllib_kmeans(points, Z, k, list(seeds))[1])
-
-    # the fits are independent: submitting them together lets them share the cluster
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        costs = list(pool.map(cost, range(1, k_max + 1)))
-    return spark.createDataFrame(list(zip(range(1, k_max + 1), costs)), "k int, wss double")
+    Persons with the same features are one weighted point.
+    """
+    weighted = distinct_points(points, Z).persist()
+    try:
+        costs = elbow_costs(weighted, Z, k_max, list(seeds))
+    finally:
+        weighted.unpersist()
+    return points.sparkSession.createDataFrame(list(enumerate(costs, 1)), "k int, wss double")
 
 
 def rfm_elbow_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_elbow_curve(_points(spark, data_dir).persist())
+    return rfm_elbow_curve(_points(features_table(spark, data_dir)))
 
 
-def customer_segments(points: DataFrame, features: DataFrame, k: int = 4,
-                      seeds: tuple[int, ...] = (1, 2, 3)) -> tuple[DataFrame, DataFrame]:
-    """k segments of the standardised persons and their profile.
+def segment_labels(points: DataFrame, k: int = 4, seeds: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Cluster of each standardised person, numbered by ascending centre recency_z, then
+    frequency_z."""
+    weighted = distinct_points(points, Z).persist()
+    try:
+        centres = lloyd_refine(weighted, Z, mllib_kmeans(weighted, Z, k, list(seeds))[0])
+    finally:
+        weighted.unpersist()
+    return points.select("customer_unique_id", nearest(Z, centres).alias("cluster"), *Z)
 
-    Returns the per-cluster profile and the per-person labels.  Clusters
-    are numbered by ascending centre recency_z, then frequency_z.
-    """
-    centres, _ = mllib_kmeans(points, Z, k, list(seeds))
-    centres = lloyd_refine(points, Z, centres)
-    labels = points.select("customer_unique_id", nearest(Z, centres).alias("cluster"))
-    profile = (labels.join(features, "customer_unique_id").join(points, "customer_unique_id")
-               .groupBy("cluster")
+
+def customer_segments(labels: DataFrame, features: DataFrame) -> DataFrame:
+    """Size and mean features of each segment."""
+    profile = (labels.join(features, "customer_unique_id").groupBy("cluster")
                .agg(F.count(F.lit(1)).alias("size"),
                     *[F.avg(z).alias(z) for z in Z],
                     *[F.avg(F.col(f).cast("double")).alias(f) for f in FEATURES]))
-    return profile.select("cluster", "size", *Z, *FEATURES), labels
+    return profile.select("cluster", "size", *Z, *FEATURES)
+
+
+def customer_segment_spread(labels: DataFrame) -> DataFrame:
+    """Squared distances within each segment and the share of all that the segments explain."""
+
+    def squares(size):
+        return sum((F.var_pop(z) for z in Z), F.lit(0.0)) * size
+
+    total = labels.agg(squares(F.count(F.lit(1))).alias("total_ss"))
+    within = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
+                                           squares(F.count(F.lit(1))).alias("within_ss"))
+    explained = within.agg(F.sum("within_ss").alias("_within"))
+    return within.crossJoin(total).crossJoin(explained).select(
+        "cluster", "size", "within_ss", "total_ss",
+        F.try_divide(F.col("total_ss") - F.col("_within"), F.col("total_ss")).alias("explained"))
+
+
+def _written_segments(spark: SparkSession, data_dir: str, out: str | None):
+    """Features, written labels and their folder, which also gets the segments' spread."""
+    base = out or output_dir(spark, "customer_segments")
+    features = features_table(spark, data_dir)
+    labels = write_and_read(segment_labels(_points(features)), f"{base}/labels")
+    return features, labels, write_and_read(customer_segment_spread(labels), f"{base}/spread"), base
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    base = out or output_dir(spark, "customer_segments", data_dir)
-    points = _points(spark, data_dir, f"{base}/points").persist()
-    profile, labels = customer_segments(points, features_table(spark, data_dir))
-    write_and_read(labels, f"{base}/labels")
-    return write_and_read(profile, f"{base}/profile")
+    """Four segments of persons, with their labels and spread written beside the profile."""
+    features, labels, _, base = _written_segments(spark, data_dir, out)
+    return write_and_read(customer_segments(labels, features), f"{base}/profile")
+
+
+def customer_segment_spread_job(spark: SparkSession, data_dir: str, out: str | None = None
+                                ) -> DataFrame:
+    """How compact each segment is and how much of the variation the segments explain."""
+    return _written_segments(spark, data_dir, out)[2]
 
 
 def rfm_principal_components(points: DataFrame) -> DataFrame:

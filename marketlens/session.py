@@ -42,11 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``.  When the session has
     none, the SQL warehouse folder is used instead and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works either way.
+    checkpoint folder, so ``DataFrame.checkpoint()`` works either way.  On a
+    cluster that folder must not be on one machine's disk.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share; "
+                               f"the warehouse {warehouse} is on a local disk")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlens"
         sc.setCheckpointDir(configured + "/checkpoints")
     elif sc.getCheckpointDir() is None:
@@ -55,15 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Default output folder of a job, under the shared folder.
+    """A new output folder of a job, under the shared folder.
 
-    With ``source`` (the input folder) the path also carries a digest of it,
-    so incremental jobs that resume from their own progress never mix the
-    outputs of different inputs.
+    With ``source`` (the input folder) the path is the same in every run and
+    carries a digest of the source, for incremental jobs that resume from their
+    own progress.
     """
     base = f"{shared_dir(spark)}/marketlens-output/{job}"
     if source is None:
-        return base
+        return f"{base}/run-{run_id()}"
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
     return f"{base}/src-{digest}"
 

@@ -1,13 +1,14 @@
 """Writing result tables so that a folder is either complete or absent.
 
-A table is written to a staging folder beside its target and then renamed
-into place with the Hadoop file system of the session, so readers and
-restarted jobs never see a half-written folder.  A folder that exists is
-finished: :func:`is_complete` lets a restarted run skip it.
+A table is written to a hidden staging folder beside its target, which readers
+of the parent folder skip, and renamed into place.  Nothing is ever
+replaced or deleted, so tables that earlier results still read stay as they are.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import run_id
@@ -25,35 +26,35 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version atomically.
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and times of all files under ``paths``."""
+    found = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
 
-    The staging folder is created by this call and removed only by it; an
-    existing table at ``path`` is replaced only after the new one is written.
-    """
+def write_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet at ``path``, which must not exist yet."""
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.__staging-{run_id()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
     fs, target = _fs(spark, path)
-    _, staged = _fs(spark, staging)
     if fs.exists(target):
-        retired = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{path.rstrip('/')}.__retired-{run_id()}")
-        fs.rename(target, retired)
-        fs.rename(staged, target)
-        fs.delete(retired, True)
-    else:
-        parent = target.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        fs.rename(staged, target)
+        raise FileExistsError(f"{path} exists; write to a new folder")
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{run_id()}"
+    df.write.parquet(staging)
+    _, staged = _fs(spark, staging)
+    if fs.exists(target) or not fs.rename(staged, target):
+        raise OSError(f"{staging} could not be renamed to {name}")
     return path
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, which cuts the lineage."""
     write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

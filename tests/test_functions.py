@@ -77,3 +77,12 @@ def test_tail_udfs_handle_nulls(spark):
 def test_words_on_a_column_expression(spark):
     df = spark.createDataFrame([("A b",)], "t string")
     assert df.select(F.size(words(F.col("t")))).first()[0] == 2
+
+
+def test_tails_stay_accurate_for_very_many_degrees_of_freedom():
+    df = 1e9
+    for z, tail in ((-1.959964, 0.975), (0.0, 0.5), (1.959964, 0.025)):
+        assert math.isclose(d.chi2_sf(df + z * math.sqrt(2 * df), df), tail, abs_tol=2e-5)
+        assert math.isclose(d.f_sf(math.exp(2 * z / math.sqrt(df)), df, df), tail, abs_tol=2e-5)
+    assert math.isclose(d.t_two_sided(1.959964, 1e12), 0.05, abs_tol=1e-7)
+    assert math.isclose(d.t_quantile(0.975, 1e9), 1.959964, abs_tol=1e-6)

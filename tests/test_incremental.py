@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import report
+from marketlens.plans import report, rfm
+from marketlens.session import shared_dir
 from marketlens.sources import loaders
+from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.sources.sinks import is_complete, write_table
 from marketlens.sources.tables import MarketTables
 from marketlens.streaming import orders as streams
@@ -60,20 +63,94 @@ def test_daily_revenue_stream_matches_batch(spark, odd, scratch):
     assert _same(got, want)
 
 
-def test_write_table_replaces_atomically(spark, scratch):
+def test_write_table_is_complete_or_absent(spark, scratch):
     path = scratch + "/t"
     write_table(spark.range(5), path)
-    write_table(spark.range(3), path)
-    assert spark.read.parquet(path).count() == 3
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 5
     assert sorted(os.listdir(scratch)) == ["t"]
     assert is_complete(spark, path) and not is_complete(spark, scratch + "/missing")
 
 
-def test_report_run_skips_finished_results(spark, sf01, scratch):
-    out = scratch + "/report"
-    first = {r.analysis: r.rows for r in report.marketplace_report_run(spark, sf01, out).collect()}
+def _stop_before_rename(monkeypatch):
+    """The next table is staged but never renamed, as if the job had been stopped."""
+
+    def stopped(df, path):
+        df.write.parquet(f"{path.rpartition('/')[0]}/_staging-stopped")
+        monkeypatch.undo()
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(streams, "write_table", stopped)
+
+
+def test_upsert_restarts_after_a_stop_in_the_first_batch(spark, odd, scratch, monkeypatch):
+    raw = MarketTables(spark, odd).raw("market_orders")
+    _stop_before_rename(monkeypatch)
+    with pytest.raises(RuntimeError, match="stopped"):
+        streams.merge_order_batches(spark, scratch + "/orders", [("0", raw)])
+    merged = streams.merge_order_batches(spark, scratch + "/orders", [("0", raw)])
+    assert merged.count() == raw.select("order_id").distinct().count()
+
+
+def test_daily_revenue_stream_restarts_after_a_stop(spark, odd, scratch, monkeypatch):
+    want = streams.daily_revenue_stream_job(spark, odd, out=scratch + "/whole")
+    _stop_before_rename(monkeypatch)
+    with pytest.raises(Exception, match="stopped"):
+        streams.daily_revenue_stream_job(spark, odd, out=scratch + "/stopped")
+    assert _same(streams.daily_revenue_stream_job(spark, odd, out=scratch + "/stopped"), want)
+
+
+def test_streams_read_folders_of_part_files(spark, odd, scratch):
+    t = MarketTables(spark, odd)
+    for name in ("market_orders", "order_items"):
+        t.raw(name).repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    for job in (streams.orders_stream_ingest_job, streams.orders_by_hour_stream_job,
+                streams.daily_revenue_stream_job):
+        assert _same(job(spark, scratch + "/in", out=f"{scratch}/{job.__name__}/parts"),
+                     job(spark, odd, out=f"{scratch}/{job.__name__}/file"))
+    # A delivery made up for the test arrives later in the same folder.
+    late = spark.createDataFrame([("f" * 32, "c", "created", "2023-01-01 10:00:00", *[None] * 4)],
+                                 t.raw("market_orders").schema)
+    late.write.mode("append").parquet(f"{scratch}/in/market_orders.parquet")
+    again = streams.orders_stream_ingest_job(
+        spark, scratch + "/in", out=f"{scratch}/orders_stream_ingest_job/parts")
+    assert again.where(F.col("order_id") == "f" * 32).count() == 1
+    assert again.count() == t.raw("market_orders").select("order_id").distinct().count() + 1
+
+
+def test_results_of_two_runs_can_be_read_in_any_order(spark, odd):
+    first = rfm.rfm_standardized_job(spark, odd)
+    second = rfm.rfm_principal_components_job(spark, odd)
+    assert second.count() == first.na.drop().count()
+
+
+def test_report_run_skips_finished_results_and_notices_new_input(spark, odd, scratch):
+    source, out = scratch + "/in", scratch + "/report"
+    for name in RAW_SCHEMAS:
+        MarketTables(spark, odd).raw(name).write.parquet(f"{source}/{name}.parquet")
+    first = {r.analysis: r.rows for r in report.marketplace_report_run(spark, source, out).collect()}
     assert len(first) == 14 and first["top_cities"] == 20
-    marker = os.path.join(out, "top_cities")
+    (version,) = os.listdir(out)
+    marker = os.path.join(out, version, "top_cities")
     stamp = os.path.getmtime(marker)
-    again = {r.analysis: r.rows for r in report.marketplace_report_run(spark, sf01, out).collect()}
+    again = {r.analysis: r.rows for r in report.marketplace_report_run(spark, source, out).collect()}
     assert again == first and os.path.getmtime(marker) == stamp
+    buyer = [("new", "a new person", 1, "x", "ZZ")]
+    spark.createDataFrame(buyer, RAW_SCHEMAS["customers"]).write.mode("append").parquet(
+        f"{source}/customers.parquet")
+    third = {r.analysis: r.rows for r in report.marketplace_report_run(spark, source, out).collect()}
+    assert third["purchase_frequency"] == first["purchase_frequency"] + 1
+
+
+def test_intermediate_tables_need_shared_storage_on_a_cluster():
+    class Cluster:
+        master = "spark://host:7077"
+        getConf = staticmethod(dict)
+
+    class Session:
+        sparkContext = Cluster
+        conf = {"spark.sql.warehouse.dir": "file:/somewhere/spark-warehouse"}
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Session)

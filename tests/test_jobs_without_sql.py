@@ -109,10 +109,9 @@ def test_elbow_curve_starts_at_total_sum_of_squares(spark, sf01):
     assert curve[10] < curve[2] < curve[1]
 
 
-@pytest.mark.parametrize("order", [(1, 1)])
-def test_direction_accuracy_from_backtest(spark, sf01, order):
-    returns = forecast.returns_table(spark, sf01, "direction_check")
-    bt = forecast.revenue_backtest(returns, order).toPandas()
+def test_direction_accuracy_from_backtest(spark, sf01):
+    returns = forecast.revenue_log_returns_job(spark, sf01)
+    bt = forecast.revenue_backtest(returns).toPandas()
     got = {r.series_key: r.accuracy_pct
            for r in forecast.direction_accuracy(spark.createDataFrame(bt)).collect()}
     bt = bt.dropna(subset=["actual", "forecast"])

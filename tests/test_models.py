@@ -1,8 +1,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.operators.clustering import (lloyd_refine, mllib_kmeans, nearest,
-                                             principal_axes)
+from marketlens.operators.clustering import (distinct_points, elbow_costs, lloyd_refine,
+                                             mllib_kmeans, nearest, principal_axes)
 from marketlens.plans import order_model
 
 
@@ -12,8 +12,9 @@ def test_kmeans_recovers_planted_clusters(spark):
     pts = np.vstack([c + rng.normal(scale=0.5, size=(60, 3)) for c in centres])
     df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double, c double")
     cols = ["a", "b", "c"]
-    found, _ = mllib_kmeans(df, cols, 4, [1, 2])
-    refined = np.array(lloyd_refine(df, cols, found))
+    weighted = distinct_points(df.union(df), cols)
+    found, _ = mllib_kmeans(weighted, cols, 4, [1, 2])
+    refined = np.array(lloyd_refine(weighted, cols, found))
     for c in centres:
         assert np.min(np.linalg.norm(refined - c, axis=1)) < 0.3
     labels = df.select(nearest(cols, refined.tolist()).alias("k")).groupBy("k").count().collect()
@@ -47,3 +48,33 @@ def test_ols_matches_numpy(spark):
     assert np.isclose(fit["r2"], r2)
     pred = order_model.predict(df, fit["beta"]).agg(F.avg(F.col("residual") ** 2)).first()[0]
     assert np.isclose(pred, (resid @ resid) / n)
+
+
+def test_elbow_curve_never_rises(spark):
+    rng = np.random.default_rng(12)
+    df = spark.createDataFrame(rng.exponential(size=(400, 2)).round(1).tolist(), "a double, b double")
+    costs = elbow_costs(distinct_points(df, ["a", "b"]), ["a", "b"], 9, [1])
+    points = np.array(df.collect())
+    assert np.isclose(costs[0], ((points - points.mean(axis=0)) ** 2).sum())
+    assert all(later <= sooner for sooner, later in zip(costs, costs[1:]))
+
+
+def test_order_features_read_the_written_order_rows(spark, odd):
+    plan = order_model.order_features_job(spark, odd)._jdf.queryExecution().toString()
+    assert "order_rows" in plan and "order_items.parquet" not in plan
+
+
+def test_model_summary_matches_the_model(spark):
+    rng = np.random.default_rng(3)
+    rows = [(int(a), int(b), float(20 * a + b + e)) for a, b, e in zip(
+        rng.integers(1, 5, 90), rng.integers(1, 27, 90), rng.normal(0, 9, 90))]
+    df = spark.createDataFrame(rows, "num_item int, state_code int, total_revenue double")
+    fit, found = order_model.fit_ols(df), order_model.order_revenue_model_summary(df).first()
+    x = np.array(rows)
+    residuals = x[:, 2] - np.column_stack([np.ones(90), x[:, :2]]) @ fit["beta"]
+    names = ("min", "q1", "median", "q3", "max")
+    assert np.allclose([found[f"residual_{name}"] for name in names],
+                       np.quantile(residuals, [0, 0.25, 0.5, 0.75, 1]))
+    assert np.isclose(found.f, fit["r2"] / 2 / ((1 - fit["r2"]) / 87)) and found.df_residual == 87
+    assert np.isclose(found.residual_std_error, np.sqrt(residuals @ residuals / 87))
+    assert 0 <= found.p_value < 1e-6

@@ -23,12 +23,13 @@ def test_exact_sample_size_and_invariance(spark):
     assert c != a and len(c) == len(a)
 
 
-def test_exact_sample_splits_large_cut_buckets(spark):
-    rows = [(f"k{i:05d}",) for i in range(3000)]
-    df = spark.createDataFrame(rows, "key string")
-    whole = {r.key for r in exact_sample(df, "key", 0.37, seed=9).collect()}
-    split = {r.key for r in exact_sample(df, "key", 0.37, seed=9, edge_max_rows=0).collect()}
-    assert whole == split and len(whole) == round(0.37 * 3000)
+def test_exact_sample_takes_the_smallest_hashes(spark):
+    df = spark.createDataFrame([(f"k{i:05d}",) for i in range(3000)], "key string")
+    hashes = df.select("key", F.xxhash64(F.lit(9), "key").alias("h")).collect()
+    want = sorted(hashes, key=lambda row: row.h % (1 << 64))[:round(0.37 * 3000)]
+    assert {r.key for r in exact_sample(df, "key", 0.37, seed=9).collect()} == {r.key for r in want}
+    assert exact_sample(df, "key", 0.0).count() == 0
+    assert exact_sample(df.where("false"), "key", 0.5).count() == 0
 
 
 def test_exact_sample_rounds_half_to_even(spark):
@@ -171,3 +172,11 @@ def test_z_scores(spark):
     xs = np.array([1.0, 2.0, 6.0])
     assert np.allclose([r.x_z for r in rows], (xs - xs.mean()) / xs.std(ddof=1))
     assert all(r.c_z is None for r in rows)
+
+
+def test_constant_columns_over_many_partitions_give_null(spark):
+    df = spark.range(1000, numPartitions=7).select((F.lit(0.1) + F.lit(0.2)).alias("c"),
+                                                   F.col("id").cast("double").alias("x"))
+    r = {(row.col_a, row.col_b): row.r for row in stats.correlation_matrix(df, ["c", "x"]).collect()}
+    assert r == {("c", "c"): None, ("c", "x"): None, ("x", "c"): None, ("x", "x"): 1.0}
+    assert stats.z_scores(df, ["c"]).where("c_z is not null").count() == 0

@@ -1,44 +1,61 @@
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from marketlens.operators import arma
+from marketlens.operators import unit_root
 from marketlens.plans import forecast as fc
 
 
-def _simulate(ar, ma, n, seed):
-    rng = np.random.default_rng(seed)
-    e = rng.normal(size=n + 200)
-    x = np.zeros(n + 200)
-    for t in range(10, n + 200):
-        x[t] = (sum(a * x[t - i - 1] for i, a in enumerate(ar)) + e[t]
-                + sum(m * e[t - j - 1] for j, m in enumerate(ma)))
+def _simulate(ar, n, seed):
+    noise, x = np.random.default_rng(seed).normal(size=n + 200), np.zeros(n + 200)
+    for t in range(len(ar), n + 200):
+        x[t] = sum(a * x[t - i - 1] for i, a in enumerate(ar)) + noise[t]
     return x[200:]
 
 
-def test_arma_recovers_planted_coefficients():
-    x = _simulate([0.6, -0.3], [], 3000, 1)
-    fit = arma.fit_arma(x, 2, 0)
-    assert np.allclose(fit.ar, [0.6, -0.3], atol=0.05) and abs(fit.sigma2 - 1) < 0.08
-    y = _simulate([0.5], [0.4], 3000, 2)
-    fit = arma.fit_arma(y, 1, 1)
-    assert np.allclose(fit.ar + fit.ma, [0.5, 0.4], atol=0.07) and fit.converged
-
-
-def test_arma_short_series_does_not_raise():
-    fit = arma.fit_arma([0.1, 0.2, None and 0.0], 2, 5)
-    assert not fit.converged and math.isnan(fit.sigma2)
-
-
-def test_forecast_interval_widens_with_horizon():
-    x = _simulate([0.5], [0.3], 500, 3)
-    fit = arma.fit_arma(x, 1, 1)
-    rows = arma.forecast(x, fit, 5)
-    widths = [hi - lo for _, _, lo, hi in rows]
-    assert all(b >= a for a, b in zip(widths, widths[1:]))
-    assert math.isclose(widths[0], 2 * arma.Z_95 * math.sqrt(fit.sigma2), rel_tol=1e-9)
+def _returns_frame(spark, values, key="S"):
+    return spark.createDataFrame(
+        [(key, dt.date(2022, 1, 1) + dt.timedelta(i), i + 1, None if v is None else float(v))
+         for i, v in enumerate(values)],
+        "series_key string, date date, pos int, log_return double")
+
+
+def test_autoregression_recovers_planted_coefficients(spark):
+    planted = [0.4, -0.3, 0.1, 0.0, 0.05, -0.1, 0.2]
+    fit = fc.fit_autoregressions(_returns_frame(spark, _simulate(planted, 6000, 1))).first()
+    assert fit.n == 5993 and np.allclose(fit.coefficients, planted, atol=0.05)
+
+
+def test_forecast_against_least_squares(spark):
+    x = _simulate([0.5, -0.2], 200, 3)
+    fits = fc.fit_autoregressions(_returns_frame(spark, [None, *x]))
+    series = _series_frame(spark, [100.0] * 201)
+    rows = fc.revenue_ar_forecast(fits, series).orderBy("step").collect()
+    design = np.column_stack([x[7 - i:len(x) - i] for i in range(1, 8)])
+    a, (rss,), *_ = np.linalg.lstsq(design, x[7:], rcond=None)
+    values, response, total = list(x), [1.0], 0.0
+    for row in rows:
+        values.append(sum(c * v for c, v in zip(a, values[::-1])))
+        total += values[-1]
+        width = 1.959964 * math.sqrt(rss / (len(design) - 7) * sum(r * r for r in response))
+        response.append(sum(c * r for c, r in zip(a, response[::-1])))
+        assert np.allclose([row.forecast, row.lower, row.upper, row.revenue],
+                           [values[-1], values[-1] - width, values[-1] + width,
+                            100 * math.exp(total)])
+    assert [row.step for row in rows] == [1, 2, 3, 4, 5] and rows[0].n == 193
+
+
+def test_series_that_cannot_be_forecast(spark):
+    short, flat, gap = _simulate([0.5], 26, 1), [0.1] * 60, [*_simulate([0.5], 60, 2), None]
+    frame = _returns_frame(spark, short, "short").union(_returns_frame(spark, flat, "flat")).union(
+        _returns_frame(spark, gap, "gap"))
+    series = frame.select("series_key", "date", "pos", F.lit(5).cast("decimal(28,2)").alias("revenue"))
+    rows = fc.revenue_ar_forecast(fc.fit_autoregressions(frame), series).collect()
+    assert len(rows) == 15 and {row.n for row in rows} == {19, 53}
+    assert all(row.forecast is row.lower is row.upper is row.revenue is None for row in rows)
 
 
 def test_adf_statistic_against_least_squares():
@@ -54,8 +71,11 @@ def test_adf_statistic_against_least_squares():
     beta, res, *_ = np.linalg.lstsq(X, y, rcond=None)
     s2 = res[0] / (len(y) - X.shape[1])
     se = math.sqrt(s2 * np.linalg.inv(X.T @ X)[2, 2])
-    assert math.isclose(arma.adf_regression(x, k), beta[2] / se, rel_tol=1e-8)
-    assert arma.adf_p_value(-10.0, 300) == 0.01 and arma.adf_p_value(5.0, 300) == 0.99
+    assert math.isclose(unit_root.adf_regression(x, k), beta[2] / se, rel_tol=1e-8)
+    assert unit_root.adf_p_value(-10.0, 300) == 0.01 and unit_root.adf_p_value(5.0, 300) == 0.99
+    for unit in (1e-6, 1e6, 1e9):
+        assert math.isclose(unit_root.adf_regression(x * unit, k), beta[2] / se, rel_tol=1e-8)
+    assert math.isnan(unit_root.adf_regression([5.0] * 40, 2))
 
 
 def _series_frame(spark, values, key="S"):
@@ -74,24 +94,22 @@ def test_ljung_box_against_formula(spark):
     r1 = (d[1:] * d[:-1]).sum() / (d * d).sum()
     q = 60 * 62 * r1 ** 2 / 59
     assert math.isclose(row.r1, r1, rel_tol=1e-9) and math.isclose(row.q, q, rel_tol=1e-9)
-    const = fc.revenue_ljung_box(_series_frame(spark, [5.0] * 10)).first()
+    const = fc.revenue_ljung_box(_series_frame(spark, [19.99] * 10)).first()
     assert const.r1 is None and const.q is None
 
 
-def test_backtest_has_no_look_ahead(spark):
-    x = np.exp(np.cumsum(_simulate([0.3], [0.2], 120, 7) * 0.05)) * 100
-    base = _series_frame(spark, np.round(x, 2))
-    returns = fc.chronological_split(fc.log_returns(base), ["series_key"], "pos", 0.9)
-    bt = {r.pos: r.forecast for r in fc.revenue_backtest(returns, (1, 1)).collect()}
-    changed = np.round(x, 2)
-    changed[-1] *= 3.0                     # alter only the final row
-    returns2 = fc.chronological_split(fc.log_returns(_series_frame(spark, changed)),
-                                      ["series_key"], "pos", 0.9)
-    bt2 = {r.pos: r.forecast for r in fc.revenue_backtest(returns2, (1, 1)).collect()}
-    assert set(bt) == set(range(109, 121)) and bt.keys() == bt2.keys()
-    assert all(math.isclose(bt[p], bt2[p]) for p in bt)   # forecasts never see later rows
+def test_backtest_fits_on_earlier_rows_only(spark):
+    x = _simulate([0.5, 0.2], 120, 7)
+    found = {r.pos: r for r in fc.revenue_backtest(_returns_frame(spark, x)).collect()}
+    assert set(found) == set(range(109, 121))
+    for pos, row in found.items():
+        known = x[:pos - 1]
+        design = np.column_stack([known[7 - i:len(known) - i] for i in range(1, 8)])
+        a = np.linalg.lstsq(design, known[7:], rcond=None)[0]
+        assert math.isclose(row.forecast, a @ known[:-8:-1], rel_tol=1e-7)
+        assert row.actual == x[pos - 1] and row.lower < row.forecast < row.upper
 
 
 def test_integer_cube_root():
-    assert [arma.integer_cube_root(m) for m in (0, 1, 7, 8, 26, 27, 63, 64, 124, 125, 999, 1000)] \
+    assert [unit_root.integer_cube_root(m) for m in (0, 1, 7, 8, 26, 27, 63, 64, 124, 125, 999, 1000)] \
         == [0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 9, 10]
