@@ -78,7 +78,7 @@ def test_revenue_model_is_consistent(spark, sf01, scratch):
     assert preds.count() == one.n_test
     mse = preds.agg(F.avg(F.col("residual") ** 2)).first()[0]
     assert math.isclose(mse, one.mse_test, rel_tol=1e-9)
-    train = (features.join(spark.read.parquet(scratch + "/split"), "order_id")
+    train = (features.join(order_model.order_revenue_split(features), "order_id")
              .where("split = 'train'").select("num_item", "state_code", "total_revenue")
              .toPandas().astype(float))
     X = np.column_stack([np.ones(len(train)), train.num_item, train.state_code])
@@ -92,13 +92,18 @@ def test_customer_segments_fixed_point(spark, sf01, scratch):
     assert [r.cluster for r in rows] == [1, 2, 3, 4] and all(r.size > 0 for r in rows)
     centres = np.array([[r.recency_z, r.frequency_z, r.monetary_z] for r in rows])
     assert list(map(tuple, centres[:, :2])) == sorted(map(tuple, centres[:, :2]))
-    labels = spark.read.parquet(scratch + "/labels")
-    points = spark.read.parquet(scratch + "/points")
-    pdf = labels.join(points, "customer_unique_id").toPandas()
+    pdf = spark.read.parquet(scratch + "/labels").toPandas()
     z = pdf[rfm.Z].to_numpy()
     d = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     assert (np.argmin(d, axis=1) + 1 == pdf.cluster.to_numpy()).all()
     assert sum(r.size for r in rows) == len(pdf) == profile.agg(F.sum("size")).first()[0]
+    spread = {r.cluster: r for r in spark.read.parquet(scratch + "/spread").collect()}
+    for r in rows:
+        within = d[pdf.cluster.to_numpy() == r.cluster, r.cluster - 1].sum()
+        assert spread[r.cluster].size == r.size
+        assert math.isclose(spread[r.cluster].within_ss, within, rel_tol=1e-9)
+        assert math.isclose(spread[r.cluster].total_ss, 3 * (len(pdf) - 1), rel_tol=1e-9)
+        assert 0 < spread[r.cluster].explained < 1
 
 
 def test_elbow_curve_starts_at_total_sum_of_squares(spark, sf01):
