@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import map_batches, read_table
-from marketlens.llm.vocabularies import SPLIT_PATTERN, WordCache, loaded, vocabulary_path
+from marketlens.llm.vocabularies import (CACHE_WORDS, SPLIT_PATTERN, WordCache, loaded,
+                                         vocabulary_path)
 
 
 class TreeEncoder:
@@ -116,7 +117,7 @@ def load_encoder(path: str) -> tuple[TreeEncoder, WordCache]:
         return array("I", [token for match in matches.findall(word)
                            for token in encoder.encode(match.encode())]).tobytes()
 
-    return encoder, WordCache(encode_word)
+    return encoder, WordCache(encode_word, CACHE_WORDS // 2)
 
 
 def encode_texts(df: DataFrame, rank_file: str, id_col: str = "doc_id",

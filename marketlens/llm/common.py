@@ -43,5 +43,5 @@ def hash_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     total = df.count()
     if total <= rows:
         return df
-    threshold = int((2 * rows / total - 1) * 2 ** 63) if 2 * rows < 2 * total else 2 ** 63 - 1
+    threshold = int((2 * rows / total - 1) * 2 ** 63)
     return df.where(F.xxhash64(F.lit("sample"), F.col(id_col)) < F.lit(threshold)).limit(2 * rows)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import map_batches, read_table, write_and_read
-from marketlens.llm.vocabularies import WordCache, loaded, vocabulary_path
+from marketlens.llm.vocabularies import CACHE_WORDS, WordCache, loaded, vocabulary_path
 
 #: Least words of a text, and largest share of words in repeated five-word windows.
 LEAST_WORDS = 10
@@ -63,7 +63,7 @@ def load_pieces(path: str) -> tuple[WordCache, np.ndarray]:
     def encode_word(word: str) -> bytes:
         return array("I", model.encode(word.removeprefix(" "))).tobytes()
 
-    return WordCache(encode_word), np.array([model.is_byte(i) for i in range(len(model))])
+    return WordCache(encode_word, CACHE_WORDS // 2), np.array([model.is_byte(i) for i in range(len(model))])
 
 
 def measure_texts(docs: DataFrame, model_file: str) -> DataFrame:
