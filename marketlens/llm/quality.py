@@ -28,6 +28,9 @@ from marketlens.llm.common import hash_sample, map_batches, read_table
 TRAINING_ROWS = 6000
 FEATURES = 1 << 12
 
+#: Words that repetition is measured in at a time, so that it does not grow with the length.
+WINDOW_WORDS = 300
+
 #: Gradient steps over all training documents, step size and penalty.
 STEPS, RATE, PENALTY = 400, 0.5, 1e-5
 
@@ -37,8 +40,8 @@ LABELLERS = {
     "marked_words": 0.25,       # words with more than one mark at an end, or marks alone
     "capitals": 0.4,            # upper-case letters among all letters
     "exclamations": 0.03,       # exclamation marks among all characters
-    "common_word": 0.25,        # the most frequent word among all words
-    "repeated_words": 0.6,      # words that occurred before, in texts of up to 300 words
+    "common_word": 0.25,        # the most frequent word among the words of any window
+    "repeated_words": 0.6,      # words that occurred before in the same window, in any window
     "neighbours": 0.15,         # words equal to the one before
     "few_words": 0.1,           # one divided by the number of words
 }
@@ -81,14 +84,16 @@ def describe(text: str | None) -> tuple[dict[str, float], Counter]:
         is_marked, feature = _shape(word)
         marked += count * is_marked
         features[feature] += count
-    counts = Counter(words[:300])
+    last = max(0, len(words) - WINDOW_WORDS)
+    size = len(words) - last
+    windows = [Counter(words[start:start + size]) for start in (*range(0, last, size), last)]
     return {
         "symbols": sum(map(text.count, "#*$%&|<>")) / chars,
         "marked_words": marked / len(words),
         "capitals": upper / max(1, upper + lower),
         "exclamations": text.count("!") / chars,
-        "common_word": max(counts.values()) / max(20, min(len(words), 300)),
-        "repeated_words": 1 - len(counts) / min(len(words), 300),
+        "common_word": max(max(counts.values()) for counts in windows) / max(20, size),
+        "repeated_words": 1 - min(map(len, windows)) / size,
         "neighbours": sum(map(str.__eq__, words, words[1:])) / len(words),
         "few_words": 1 / len(words),
     }, features

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from marketlens.llm import chat
 from marketlens.llm.fertility import drop_poor_texts, judge_texts, repeated_words
 from marketlens.llm.language import drop_undetermined, fit_temperature, identify_held_out
-from marketlens.llm.quality import estimate_accuracies, score_quality
+from marketlens.llm.quality import describe, estimate_accuracies, score_quality
 
 SYLLABLES = {"en": "the and ing ther ent ion of th er at on", "de": "sch ein ich und der ung keit für",
              "fr": "eau que ment les des oux é è une ou"}
@@ -63,6 +63,15 @@ def test_labellers_of_known_accuracy_are_recovered():
     assert np.mean((posterior > 0.5) == good) > 0.97 and abs(posterior.mean() - 0.8) < 0.01
 
 
+def test_repetition_counts_wherever_it_stands():
+    # Advertising made up for this test, before and after clean words.
+    clean, junk = [f"word{i}" for i in range(1000)], ["buy", "now"] * 200
+    for words in (clean + junk, junk + clean, clean[:500] + junk + clean[500:]):
+        found = describe(" ".join(words))[0]
+        assert found["common_word"] > 0.25 and found["repeated_words"] > 0.6
+    assert describe(" ".join(clean))[0]["repeated_words"] == 0
+
+
 def test_quality_classifier(mixed, odd_docs):
     found = score_quality(mixed).collect()
     assert np.mean([row.kept == (row.doc_id % 10 > 0) for row in found]) > 0.98
