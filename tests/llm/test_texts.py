@@ -53,6 +53,18 @@ def test_quality_rules(mixed, odd_docs):
     assert judge_texts(odd_docs.where("doc_id > 99")).count() == 0
 
 
+def test_texts_of_thin_bands_are_judged(make_docs):
+    # Prose made up for this test; a rare language and long texts have one spoilt with symbols.
+    chance = random.Random(7)
+    common = [(i, prose(chance), "en") for i in range(200)]
+    rare = [(1000 + i, prose(chance), "nl") for i in range(5)]
+    long = [(2000 + i, prose(chance, words=1500), "en") for i in range(5)]
+    short = [(3000 + i, prose(chance, words=12), "en") for i in range(5)]
+    spoilt = [(i + 500, text.replace(" ", "*** "), lang) for i, text, lang in (rare[4], long[4])]
+    found = judge_texts(make_docs(*common, *rare, *long, *short, *spoilt)).collect()
+    assert {row.doc_id for row in found if not row.kept} == {row[0] for row in spoilt}
+
+
 def test_labellers_of_known_accuracy_are_recovered():
     chance = np.random.default_rng(1)
     good = chance.random(20_000) < 0.8
