@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import hash_sample, map_batches, read_table
+from marketlens.llm.common import map_batches, read_table, write_and_read
 
 #: Hashed features and the longest run of characters.
 FEATURE_BITS = 14
 LONGEST_RUN = 3
 
-#: Labelled documents that the model is fitted on, and how many of them, one in
+#: Labelled documents that the model is fitted on, shared equally among the languages,
+#: the least that a language may give, and how many of its documents, one in
 #: ``CALIBRATION``, only set the temperature.
 TRAINING_ROWS = 3000
+LANGUAGE_ROWS = 50
 CALIBRATION = 5
 
 #: Passes over the training documents, learning rate and penalties.
@@ -137,11 +139,26 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(sums[0]), sums[1:]
 
 
+def sample_languages(labelled: DataFrame) -> DataFrame:
+    """About as many rows of every language, or all of a rare one, chosen by a hash.
+
+    All rows are counted first, so no language is missed.
+    """
+    counts = write_and_read(labelled.groupBy("lang").agg(F.count("*").alias("rows")),
+                            "language_counts")
+    languages = counts.count()
+    wanted = max(LANGUAGE_ROWS, TRAINING_ROWS // max(1, languages))
+    place = F.xxhash64(F.lit("sample"), "doc_id", "text") / 2.0 ** 64 + 0.5
+    return labelled.join(F.broadcast(counts), "lang").where(
+        (F.col("rows") <= wanted) | (place * F.col("rows") < wanted)).drop("rows") \
+        .limit(2 * wanted * max(1, languages))
+
+
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit on (doc_id, text, lang); rows without text or language teach only what they have.
 
     Document frequencies come from all rows, weights and temperature from
-    about ``TRAINING_ROWS`` of them.  A table without labelled texts gives a
+    a sample that holds every language.  A table without labelled texts gives a
     model that answers ``und``.
     """
     total, frequencies = document_frequencies(labelled)
@@ -160,16 +177,19 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
                  pa.array(values, pa.binary())], ["doc_id", "lang", "numbers", "features"])
 
     usable = labelled.where("text is not null and lang is not null and doc_id is not null")
-    sample = hash_sample(usable, "doc_id", TRAINING_ROWS).select("doc_id", "text", "lang")
+    sample = sample_languages(usable.select("doc_id", "text", "lang")).select("doc_id", "text", "lang")
     rows = map_batches(sample, run, "doc_id bigint, lang string, numbers binary, features binary") \
-        .orderBy("doc_id", "lang").collect()
+        .orderBy("lang", "doc_id").collect()
     languages = sorted({row.lang for row in rows})
     examples = [(np.frombuffer(row.numbers, "<u2").astype(np.int64),
                  np.frombuffer(row.features, "<f4").astype(np.float64),
                  languages.index(row.lang)) for row in rows]
-    kept = [example for i, example in enumerate(examples) if i % CALIBRATION]
+    # The first document of a language always trains.
+    firsts = {row.lang: i for i, row in reversed(list(enumerate(rows)))}
+    is_apart = [(i - firsts[row.lang]) % CALIBRATION == 1 for i, row in enumerate(rows)]
+    kept = [example for example, out in zip(examples, is_apart) if not out]
     weights = train_ftrl(kept, len(rarity), len(languages))
-    apart = examples[::CALIBRATION]
+    apart = [example for example, out in zip(examples, is_apart) if out]
     scores = np.array([values @ weights[numbers] for numbers, values, _ in apart])
     return LanguageModel(languages, rarity, weights,
                          fit_temperature(scores, np.array([answer for *_, answer in apart])))

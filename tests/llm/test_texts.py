@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketlens.llm import chat
+from marketlens.llm import chat, language
 from marketlens.llm.fertility import drop_poor_texts, judge_texts, repeated_words
 from marketlens.llm.language import drop_undetermined, fit_temperature, identify_held_out
 from marketlens.llm.quality import describe, estimate_accuracies, score_quality
@@ -102,6 +102,18 @@ def test_languages_of_held_out_documents(mixed, odd_docs):
     assert identify_held_out(odd_docs.where("doc_id > 99")).count() == 0
 
 
+def test_rare_languages_are_learned(make_docs, monkeypatch):
+    # Prose made up for this test: one document in two hundred is French.
+    monkeypatch.setattr(language, "TRAINING_ROWS", 100)
+    chance = random.Random(9)
+    docs = make_docs(*((i, prose(chance, lang), lang) for i in range(2400)
+                       for lang in ["fr" if i % 200 == 7 else ("en", "de")[i % 2]]))
+    model = language.train_language_model(docs)
+    assert model.languages == ["de", "en", "fr"]
+    assert [model.predict(prose(chance, lang))[0] for lang in ("de", "en", "fr") * 5] \
+        == ["de", "en", "fr"] * 5
+
+
 def test_temperature_matches_the_share_of_right_answers():
     scores = np.tile([[8.0, 0.0]], (1000, 1))
     temperature = fit_temperature(scores, (np.arange(1000) % 4 == 0).astype(int))
