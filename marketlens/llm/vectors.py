@@ -51,12 +51,17 @@ def learn_rotation(sample: np.ndarray, bits: int, seed: int) -> tuple[np.ndarray
 
 
 class HammingTables:
-    """Keys of unit vectors in as many tables as ``recall`` at ``least_cosine`` takes."""
+    """Keys of unit vectors in as many tables as ``recall`` at ``least_cosine`` takes.
+
+    Up to ``ENTRY_ROWS`` vectors share one key, so that all of them are compared.
+    """
 
     def __init__(self, sample: np.ndarray, key_bits: int, least_cosine: float, recall: float):
         self.key_bits = min(key_bits, sample.shape[1])
         self.rotations: list[tuple[np.ndarray, np.ndarray]] = []
-        self.tables = 0
+        self.tables = 1
+        if len(sample) <= ENTRY_ROWS:
+            return
         generator = np.random.default_rng(5)
         noise = generator.normal(size=sample.shape)
         noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
@@ -73,6 +78,8 @@ class HammingTables:
 
     def keys(self, vectors: np.ndarray, tables: int | None = None) -> np.ndarray:
         """One integer key per vector and table."""
+        if not self.rotations:
+            return np.zeros((len(vectors), 1), np.int32)
         weights = 1 << np.arange(self.key_bits)
         keys = []
         for mean, projection in self.rotations:

@@ -110,3 +110,11 @@ def test_vector_links_match_brute_force(spark, tile_rows):
 def test_vectors_of_an_empty_table(spark):
     assert link_vectors(spark.createDataFrame(
         [], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+@pytest.mark.parametrize("count", [1, 3, 8])
+def test_few_vectors(spark, count):
+    rows = [(i, [1.0 if k == i // 2 else 0.01 * (i % 2) for k in range(16)], 0) for i in range(count)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found.collect()} == {
+        i: (int(i ^ 1 < count), i - i % 2) for i in range(count)}
