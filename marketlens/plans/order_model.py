@@ -1,20 +1,20 @@
 """Order-level features, their associations, and the revenue regression.
 
-``order_features`` reduces items to one row per order.  The regression is
-ordinary least squares on three terms, solved from the 3x3 normal
-equations: Spark accumulates the cross-product sums in one aggregation pass
-over the training orders, and only that 3x3 system is solved on the driver.
+``order_features`` reduces items to one row per order.  The revenue regression is
+ordinary least squares on the item count and the state code.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType)
 
 from marketlens.functions.distributions import f_sf_udf, t_two_sided
 from marketlens.operators.profile import exact_quantiles
+from marketlens.operators.regression import INTERCEPT, LinearFit, fit_linear
 from marketlens.operators.relational import encode, exact_sample
 from marketlens.operators.stats import chi_square_independence, correlation_matrix
 from marketlens.plans import sqlparts as q
@@ -155,7 +155,7 @@ def revenue_item_count_chi_square_job(spark: SparkSession, data_dir: str) -> Dat
 # --------------------------------------------------------------------------
 # regression
 
-TERMS = ["intercept", "num_item", "state_code"]
+TERMS = [INTERCEPT, "num_item", "state_code"]
 
 
 def order_revenue_split(features: DataFrame, fraction: float = 0.7, seed: int = 123) -> DataFrame:
@@ -170,44 +170,24 @@ def order_revenue_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_revenue_split(features_table(spark, data_dir, "order_revenue_split"))
 
 
-def _design(df: DataFrame) -> DataFrame:
-    return df.select(F.lit(1.0).alias("x0"), F.col("num_item").cast("double").alias("x1"),
-                     F.col("state_code").cast("double").alias("x2"),
-                     F.col("total_revenue").cast("double").alias("y"))
-
-
-def fit_ols(train: DataFrame) -> dict:
-    """Least squares of y on (1, num_item, state_code) from one pass of cross-product sums."""
-    xs = ["x0", "x1", "x2"]
-    d = _design(train)
-    sums = [F.sum(F.col(a) * F.col(b)).alias(f"{a}{b}") for i, a in enumerate(xs)
-            for b in xs[i:]]
-    sums += [F.sum(F.col(a) * F.col("y")).alias(f"{a}y") for a in xs]
-    sums += [F.sum(F.col("y") * F.col("y")).alias("yy"), F.count(F.lit(1)).alias("n")]
-    row = d.agg(*sums).first()
-    xtx = np.array([[row[f"{min(a, b)}{max(a, b)}"] or 0.0 for b in xs] for a in xs], dtype=float)
-    xty = np.array([row[f"{a}y"] or 0.0 for a in xs], dtype=float)
-    n = int(row["n"])
-    beta = np.linalg.solve(xtx, xty)
-    sse = float(row["yy"] - 2 * beta @ xty + beta @ xtx @ beta)
-    ybar = xty[0] / n
-    sst = float(row["yy"] - n * ybar * ybar)
-    dof = n - len(xs)
-    sigma2 = sse / dof
-    cov = sigma2 * np.linalg.inv(xtx)
-    se = np.sqrt(np.diag(cov))
-    r2 = 1.0 - sse / sst
-    adj = 1.0 - (1.0 - r2) * (n - 1) / dof
-    return {"beta": beta, "se": se, "n": n, "dof": dof, "r2": r2, "adj_r2": adj}
-
-
-def predict(df: DataFrame, beta) -> DataFrame:
-    """Append ``prediction`` and ``residual`` for the fitted coefficients."""
-    b0, b1, b2 = (float(v) for v in beta)
-    pred = (F.lit(b0) + F.lit(b1) * F.col("num_item").cast("double")
-            + F.lit(b2) * F.col("state_code").cast("double"))
-    return (df.withColumn("prediction", pred)
-            .withColumn("residual", F.col("total_revenue").cast("double") - F.col("prediction")))
+def fit_revenue(train: DataFrame) -> LinearFit:
+    """Least squares of order revenue on item count and numeric state code."""
+    return fit_linear(train, TERMS[1:], "total_revenue")
+
+
+def residual_degrees(fit: LinearFit) -> int:
+    """Orders beyond those that the intercept and the terms could fit exactly."""
+    return fit.n - len(fit.terms)
+
+
+def _ratio(a: float, b: float) -> float | None:
+    return a / b if b > 0 else None
+
+
+def predict(df: DataFrame, fit: LinearFit) -> DataFrame:
+    """Append ``prediction`` and ``residual``, both NULL if there were no orders to fit."""
+    return df.withColumn("prediction", fit.predict()).withColumn(
+        "residual", F.col("total_revenue").cast("double") - F.col("prediction"))
 
 
 _MODEL_SCHEMA = StructType([
@@ -221,24 +201,30 @@ _MODEL_SCHEMA = StructType([
 def order_revenue_model(features: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit on the train orders, score the test orders.
 
-    Returns the coefficient table and the test predictions.
+    Returns the coefficient table and the test predictions.  A term that depends on the ones
+    before it, such as an item count that is the same everywhere, has NULL figures; so have all
+    statistics that need more orders than there are.
     """
-    spark = features.sparkSession
     rows = features.join(split, "order_id")
-    fit = fit_ols(rows.where(F.col("split") == "train"))
-    test = predict(rows.where(F.col("split") == "test"), fit["beta"])
-    scored = test.select("order_id", F.col("total_revenue").cast("double").alias("total_revenue"),
-                         "prediction", "residual")
-    mse = scored.agg(F.avg(F.col("residual") ** 2).alias("mse"),
-                     F.count(F.lit(1)).alias("n")).first()
+    fit = fit_revenue(rows.where(F.col("split") == "train"))
+    scored = predict(rows.where(F.col("split") == "test"), fit).select(
+        "order_id", F.col("total_revenue").cast("double").alias("total_revenue"),
+        "prediction", "residual")
+    test = scored.agg(F.avg(F.col("residual") ** 2).alias("mse"), F.count(F.lit(1)).alias("n")).first()
+    degrees = residual_degrees(fit)
+    variance = _ratio(fit.rss, degrees)
+    unexplained = _ratio(fit.rss, fit.tss)
+    r2 = None if unexplained is None else 1.0 - unexplained
+    adjusted = None if r2 is None or degrees < 1 else 1.0 - unexplained * (fit.n - 1) / degrees
     out = []
-    for i, term in enumerate(TERMS):
-        est, se = float(fit["beta"][i]), float(fit["se"][i])
-        t = est / se if se > 0 else float("nan")
-        out.append((term, est, se, t, t_two_sided(t, fit["dof"]), float(fit["r2"]),
-                    float(fit["adj_r2"]), fit["n"], int(mse["n"]),
-                    float(mse["mse"]) if mse["mse"] is not None else None))
-    return spark.createDataFrame(out, _MODEL_SCHEMA), scored
+    for term, estimate, spread in zip(fit.terms, fit.coefficients.tolist(), fit.spread.tolist()):
+        known = not math.isnan(estimate)
+        error = spread * math.sqrt(variance) if known and variance is not None else None
+        t = estimate / error if error else None
+        out.append((term, estimate if known else None, error, t,
+                    None if t is None else t_two_sided(t, degrees), r2, adjusted, fit.n, test.n,
+                    test.mse))
+    return features.sparkSession.createDataFrame(out, _MODEL_SCHEMA), scored
 
 
 def _model_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -259,25 +245,24 @@ def order_revenue_model_job(spark: SparkSession, data_dir: str, out: str | None
 
 
 def order_revenue_model_summary(train: DataFrame) -> DataFrame:
-    """One row about the whole fit: residual quartiles and error, and the F test."""
+    """One row about the whole fit: residual quartiles and error, and the F test.
+
+    The F test is NULL without degrees of freedom or when the orders are fitted exactly.
+    """
     ship_package(train.sparkSession)
-    fit = fit_ols(train)
-    residuals = predict(train, fit["beta"])
-    points = exact_quantiles(residuals, "residual", [0.0, 0.25, 0.5, 0.75, 1.0])
-    square = F.col("residual") ** 2
-    sums = residuals.agg(F.count(F.lit(1)).alias("n_train"),
-                         F.sum(square).alias("_sse"),
-                         (F.var_pop(F.col("total_revenue").cast("double")) * F.count(F.lit(1)))
-                         .alias("_sst"))
+    fit = fit_revenue(train)
+    points = exact_quantiles(predict(train, fit), "residual", [0.0, 0.25, 0.5, 0.75, 1.0])
     names = ("min", "q1", "median", "q3", "max")
-    dof = F.col("n_train") - len(TERMS)
-    error = F.when(dof > 0, F.col("_sse") / dof)
-    return sums.select(
-        "n_train", *(F.lit(value).alias(f"residual_{name}")
-                     for name, value in zip(names, points.values())),
-        F.sqrt(error).alias("residual_std_error"), dof.cast("long").alias("df_residual"),
-        F.try_divide((F.col("_sst") - F.col("_sse")) / 2, error).alias("f")).withColumn(
-        "p_value", f_sf_udf("f", F.lit(2.0), F.col("df_residual").cast("double")))
+    degrees = residual_degrees(fit)
+    variance = _ratio(fit.rss, degrees)
+    f = (fit.tss - fit.rss) / (len(TERMS) - 1) / variance if variance else None
+    row = (fit.n, *(points.get(p) for p in sorted(points)),
+           None if variance is None else math.sqrt(variance), degrees, f)
+    fields = ", ".join(f"residual_{name} double" for name in names)
+    return train.sparkSession.createDataFrame(
+        [row], f"n_train bigint, {fields}, residual_std_error double, df_residual bigint, f double"
+    ).withColumn("p_value", f_sf_udf("f", F.lit(float(len(TERMS) - 1)),
+                                     F.col("df_residual").cast("double")))
 
 
 def order_revenue_model_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import parse_timestamp
-from marketlens.operators.clustering import (distinct_points, elbow_costs, lloyd_refine,
-                                             mllib_kmeans, nearest, principal_axes)
+from marketlens.operators.clustering import elbow_costs, kmeans, nearest, principal_axes
 from marketlens.operators.relational import exact_sample
 from marketlens.operators.stats import z_scores
 from marketlens.plans import sqlparts as q
@@ -156,17 +155,9 @@ def customer_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_sample(rfm_standardized_job(spark, data_dir))
 
 
-def rfm_elbow_curve(points: DataFrame, k_max: int = 10, seeds: tuple[int, ...] = (1, 2)
-                    ) -> DataFrame:
-    """Within-cluster sum of squares of k-means for k = 1..k_max over all points.
-
-    Persons with the same features are one weighted point.
-    """
-    weighted = distinct_points(points, Z).persist()
-    try:
-        costs = elbow_costs(weighted, Z, k_max, list(seeds))
-    finally:
-        weighted.unpersist()
+def rfm_elbow_curve(points: DataFrame, k_max: int = 10) -> DataFrame:
+    """Within-cluster sum of squares of k-means for k = 1..k_max over all points."""
+    costs = elbow_costs(points, "customer_unique_id", Z, k_max)
     return points.sparkSession.createDataFrame(list(enumerate(costs, 1)), "k int, wss double")
 
 
@@ -174,15 +165,12 @@ def rfm_elbow_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_elbow_curve(_points(features_table(spark, data_dir)))
 
 
-def segment_labels(points: DataFrame, k: int = 4, seeds: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+def segment_labels(points: DataFrame, k: int = 4) -> DataFrame:
     """Cluster of each standardised person, numbered by ascending centre recency_z, then
     frequency_z."""
-    weighted = distinct_points(points, Z).persist()
-    try:
-        centres = lloyd_refine(weighted, Z, mllib_kmeans(weighted, Z, k, list(seeds))[0])
-    finally:
-        weighted.unpersist()
-    return points.select("customer_unique_id", nearest(Z, centres).alias("cluster"), *Z)
+    centres = kmeans(points, "customer_unique_id", Z, k)
+    return points.select("customer_unique_id",
+                         (nearest(Z, centres) if len(centres) else F.lit(1)).alias("cluster"), *Z)
 
 
 def customer_segments(labels: DataFrame, features: DataFrame) -> DataFrame:
