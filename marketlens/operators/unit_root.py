@@ -1,7 +1,4 @@
-"""Augmented Dickey-Fuller test of one short series.
-
-A series is as long as the calendar, so a task holds it easily.
-"""
+"""Lag length and published p-values of the augmented Dickey-Fuller test."""
 
 from __future__ import annotations
 
@@ -20,34 +17,6 @@ def integer_cube_root(m: int) -> int:
     return k
 
 
-def adf_regression(values, lags: int) -> float:
-    """Dickey-Fuller t-ratio with constant and trend and ``lags`` lagged differences.
-
-    Regresses dx_t on 1, t, x_{t-1}, dx_{t-1}..dx_{t-lags} for t = lags+2..n
-    (1-based) and returns the coefficient of x_{t-1} over its standard error,
-    or NaN when the columns are linearly dependent or leave no residual
-    degrees of freedom.  The unit of ``values`` makes no difference.
-    """
-    x = np.asarray(values, dtype=float)
-    x = x / (np.abs(x).max(initial=0.0) or 1.0)
-    dx, t = np.diff(x), np.arange(lags + 1, len(x))
-    design = np.column_stack([np.ones(len(t)), t + 1.0, x[t - 1],
-                              *(dx[t - 1 - j] for j in range(1, lags + 1))])
-    change = dx[t - 1]
-    spare = len(change) - design.shape[1]
-    norms = np.linalg.norm(design, axis=0)
-    if spare < 1 or not norms.all():
-        return math.nan
-    basis, factors = np.linalg.qr(design / norms)
-    if np.abs(np.diag(factors)).min() < 1e-10:
-        return math.nan
-    estimate = np.linalg.solve(factors, basis.T @ change)
-    residual = change - design / norms @ estimate
-    inverse = np.linalg.solve(factors, np.eye(len(factors)))
-    error = math.sqrt(residual @ residual / spare) * np.linalg.norm(inverse[2])
-    return float(estimate[2] / error) if error > 0 else math.nan
-
-
 # Published Dickey-Fuller critical values for the regression with constant and
 # trend (Fuller, 1976): rows are sample sizes, columns the lower-tail
 # probabilities below.

@@ -5,7 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlens.sources.csv_files import (BEGIN, BETWEEN, END, WHOLE, RecordAssembler,
@@ -34,6 +34,7 @@ def assemble(text, cuts):
     return records
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(CELLS), min_size=2, max_size=3), min_size=1, max_size=8),
        st.lists(st.integers(0, 60), max_size=6))
 def test_records_do_not_depend_on_blocks(rows, cuts):

@@ -58,26 +58,6 @@ def test_series_that_cannot_be_forecast(spark):
     assert all(row.forecast is row.lower is row.upper is row.revenue is None for row in rows)
 
 
-def test_adf_statistic_against_least_squares():
-    rng = np.random.default_rng(4)
-    x = np.cumsum(rng.normal(size=300)) + 0.05 * np.arange(300)
-    k = 3
-    dx = np.diff(x)
-    rows, ys = [], []
-    for t in range(k + 1, len(x)):
-        rows.append([1.0, t + 1.0, x[t - 1]] + [dx[t - 1 - j] for j in range(1, k + 1)])
-        ys.append(dx[t - 1])
-    X, y = np.array(rows), np.array(ys)
-    beta, res, *_ = np.linalg.lstsq(X, y, rcond=None)
-    s2 = res[0] / (len(y) - X.shape[1])
-    se = math.sqrt(s2 * np.linalg.inv(X.T @ X)[2, 2])
-    assert math.isclose(unit_root.adf_regression(x, k), beta[2] / se, rel_tol=1e-8)
-    assert unit_root.adf_p_value(-10.0, 300) == 0.01 and unit_root.adf_p_value(5.0, 300) == 0.99
-    for unit in (1e-6, 1e6, 1e9):
-        assert math.isclose(unit_root.adf_regression(x * unit, k), beta[2] / se, rel_tol=1e-8)
-    assert math.isnan(unit_root.adf_regression([5.0] * 40, 2))
-
-
 def _series_frame(spark, values, key="S"):
     return spark.createDataFrame(
         [(key, pd.Timestamp("2022-01-01").date() + pd.Timedelta(days=i), i + 1, float(v))
@@ -86,6 +66,40 @@ def _series_frame(spark, values, key="S"):
         .withColumn("revenue", F.col("revenue").cast("decimal(28,2)"))
 
 
+def _adf_statistic(x, k):
+    """t ratio of the level by least squares on all columns."""
+    x = np.asarray(x, dtype=float)
+    dx, t = np.diff(x), np.arange(k + 1, len(x))
+    design = np.column_stack([np.ones(len(t)), t + 1.0, x[t - 1],
+                              *(dx[t - 1 - j] for j in range(1, k + 1))])
+    beta, res, *_ = np.linalg.lstsq(design, dx[t - 1], rcond=None)
+    s2 = res[0] / (len(t) - design.shape[1])
+    return beta[2] / math.sqrt(s2 * np.linalg.inv(design.T @ design)[2, 2])
+
+
+def test_adf_statistic_against_least_squares(spark):
+    rng = np.random.default_rng(4)
+    walks = {f"n{n}": np.round(1000 + np.cumsum(rng.normal(0, 9, n)) + 0.5 * np.arange(n), 2)
+             for n in (9, 28, 65, 300, 1001)}
+    frame = _series_frame(spark, [5.0] * 40, "flat").union(_series_frame(spark, [7, 9], "two"))
+    for unit in (1, 1000):
+        for key, x in walks.items():
+            frame = frame.union(_series_frame(spark, x * unit, f"{key} {unit}"))
+    found = {row.series_key: row for row in fc.revenue_adf_test(frame).collect()}
+    for key, x in walks.items():
+        k = unit_root.integer_cube_root(len(x) - 1)
+        for unit in (1, 1000):
+            row = found[f"{key} {unit}"]
+            assert (row.n, row.lags) == (len(x), k)
+            if len(x) - k - 1 > k + 3:
+                assert math.isclose(row.adf_stat, _adf_statistic(x, k), rel_tol=1e-8)
+                assert 0.01 <= row.p_value <= 0.99
+            else:
+                assert row.adf_stat is None and row.p_value is None
+    assert found["flat"].adf_stat is found["two"].adf_stat is found["flat"].p_value is None
+    assert unit_root.adf_p_value(-10.0, 300) == 0.01 and unit_root.adf_p_value(5.0, 300) == 0.99
+
+
 def test_ljung_box_against_formula(spark):
     rng = np.random.default_rng(6)
     x = np.round(100 + np.cumsum(rng.normal(size=60)), 2)
