@@ -29,6 +29,10 @@ from marketlens.llm.vocabularies import (CACHE_WORDS, SPLIT_PATTERN, WordCache,
                                          vocabulary_path)
 
 
+#: Tokens that a leaf of the decoding tree holds.
+DECODED_AT_ONCE = 256
+
+
 class TreeEncoder:
     """Encodes byte strings with a table of merge ranks.
 
@@ -103,7 +107,11 @@ class TreeEncoder:
         return self.reduce(data) if whole is None else [whole]
 
     def decode(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, tokens))
+        """Bytes of all tokens: halves are decoded and concatenated, short lists at once."""
+        if len(tokens) <= DECODED_AT_ONCE:
+            return b"".join(map(self.token_bytes.__getitem__, tokens))
+        half = len(tokens) // 2
+        return self.decode(tokens[:half]) + self.decode(tokens[half:])
 
 
 def load_encoder(path: str) -> tuple[TreeEncoder, WordCache]:

@@ -1,9 +1,9 @@
 """Chat formatting of records in many layouts.
 
 Data sets write conversations as prompts with answers, as instructions, or as
-lists of messages.  The sorted paths of a record's fields are hashed, and that
-fingerprint selects a declarative mapping to turns.  A new layout needs an entry in
-``LAYOUTS``, not code.
+lists of messages.  The sorted paths of those fields of a record that hold turns are hashed, and
+that fingerprint selects a declarative mapping to turns.  A new layout needs an entry in
+``LAYOUTS``, not code; ids, sources and other fields make no difference.
 
 In the formatted text every turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>``.
 Control strings of common chat formats inside a text get a backslash after their
@@ -13,6 +13,7 @@ as a turn and reading back restores it exactly.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import re
@@ -35,7 +36,7 @@ LEARNED_ROLE = "assistant"
 
 #: Mappings by the field paths of a record (``[]`` stands for list items).  A mapping
 #: lists turns in order: a list to walk through or None, the role as ``=name`` or as the
-#: name of a field, and the fields whose texts are joined by a blank line.
+#: name of a field, and the fields whose texts are joined by a blank line.  Lists may be empty.
 LAYOUTS = {
     ("role", "text"): [(None, "role", ["text"])],
     ("content", "role"): [(None, "role", ["content"])],
@@ -50,6 +51,9 @@ LAYOUTS = {
         ("conversations", "from", ["value"])],
 }
 
+#: Field that may stand beside any layout of whole conversations: instructions to the model.
+SYSTEM = "system"
+
 #: Names that some layouts use for the usual roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
@@ -88,17 +92,36 @@ def fingerprint(paths: object) -> str:
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
 
 
+@functools.lru_cache(10_000)
+def layout_of(paths: frozenset[str]) -> str:
+    """Fingerprint of the largest layout whose fields are all among ``paths``.
+
+    An empty list shows none of its items' fields.  Without a layout all paths are hashed.
+    """
+    def needed(layout: tuple[str, ...]) -> set[str]:
+        empty = {path for path in layout if "[]" not in path and path in paths
+                 and not any(other.startswith(f"{path}[]") for other in paths)}
+        return {path for path in layout if path.split("[]")[0] not in empty} | empty
+
+    fitting = [layout for layout in LAYOUTS if needed(layout) <= paths]
+    return fingerprint(max(fitting, key=lambda layout: (len(layout), layout)) if fitting else paths)
+
+
 def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
-    """(role, text) turns of a record, or None if no mapping has its fingerprint.
+    """(role, text) turns of a record, or None if it has no known layout.
 
-    NULL roles and texts are empty; empty parts of a joined text are left out.
+    NULL roles and texts are empty; empty parts of a joined text are left out.  A ``system``
+    field with a text comes first.
     """
-    mapping = MAPPINGS.get(fingerprint(field_paths(record)))
+    mapping = MAPPINGS.get(layout_of(frozenset(field_paths(record))))
     if mapping is None:
         return None
-    turns = []
+    turns = [(SYSTEM, str(record[SYSTEM]))] if record.get(SYSTEM) else []
     for within, role, fields in mapping:
-        for item in (record[within] or [] if within else [record]):
+        items = (record[within] or []) if within else [record]
+        if not isinstance(items, list):
+            return None
+        for item in items:
             item = item if isinstance(item, dict) else {}
             name = role[1:] if role[0] == "=" else str(item.get(role) or "")
             parts = [str(item.get(field) or "") for field in fields]
@@ -123,7 +146,7 @@ def format_records(records: DataFrame, id_col: str, order_col: str) -> DataFrame
 
     ``record`` holds one JSON object a row: a whole conversation or a part of
     it.  Each turn gives a row, numbered by ``item``; the rows of an id, in order,
-    make up its formatted text.  Code points of ``formatted`` from ``loss_start``
+    make up its formatted text; a record without turns has one empty row.  Code points of ``formatted`` from ``loss_start``
     on, ``loss_chars`` of them, are to be learned.  A record of unknown layout, or
     that is no JSON object, gives one row with its fingerprint and a NULL text.
     """
@@ -141,9 +164,9 @@ def format_records(records: DataFrame, id_col: str, order_col: str) -> DataFrame
             rows = []
             for key, place, text in zip(*(column.to_pylist() for column in batch.columns)):
                 record = parse(text)
-                layout, turns = fingerprint(field_paths(record)), canonical_turns(record)
-                if turns is None:
-                    rows.append((key, place, 0, layout, None, 0, 0))
+                layout, turns = layout_of(frozenset(field_paths(record))), canonical_turns(record)
+                if not turns:
+                    rows.append((key, place, 0, layout, None if turns is None else "", 0, 0))
                 else:
                     rows += [(key, place, i, layout, *format_turn(*turn))
                              for i, turn in enumerate(turns)]
@@ -163,23 +186,26 @@ def digest_conversations(formatted: DataFrame, id_col: str, order_col: str) -> D
 
     Returns the id, n_turns, turns_sha256 (of role, line feed, text, line feed for
     each turn), loss_chars and loss_sha256 (of the learned texts, one after
-    another) and formatted_chars.  Turns with equal places are ordered by their
+    another), formatted_chars and n_unknown, the number of records of unknown layout, which
+    :func:`unknown_records` lists.  Turns with equal places are ordered by their
     formatted text.  A task reads its conversations turn by turn and holds one
     turn at a time, however long the conversation is.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [id_col, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        names = [id_col, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars",
+                 "n_unknown"]
         current, state, kind = None, None, pa.int64()
 
         def finish(rows: list[tuple]) -> pa.RecordBatch:
-            kinds = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            kinds = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(),
+                     pa.int64()]
             columns = list(zip(*rows)) or [()] * len(names)
             return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names)
 
         def close() -> tuple:
-            turns, digest, learned, loss, size = state
-            return current, turns, digest.hexdigest(), learned, loss.hexdigest(), size
+            turns, digest, learned, loss, size, unknown = state
+            return current, turns, digest.hexdigest(), learned, loss.hexdigest(), size, unknown
 
         for batch in batches:
             kind, done = batch.schema.field(0).type, []
@@ -187,7 +213,10 @@ def digest_conversations(formatted: DataFrame, id_col: str, order_col: str) -> D
                 if state is None or key != current:
                     if state is not None:
                         done.append(close())
-                    current, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    current, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
+                if text is None:
+                    state[5] += 1
+                    continue
                 for role, said in read_turns(text):
                     state[0] += 1
                     state[1].update(f"{role}\n{said}\n".encode())
@@ -199,12 +228,17 @@ def digest_conversations(formatted: DataFrame, id_col: str, order_col: str) -> D
         if state is not None:
             yield finish([close()])
 
-    ordered = formatted.where("formatted is not null").repartition(id_col).sortWithinPartitions(
+    ordered = formatted.repartition(id_col).sortWithinPartitions(
         id_col, order_col, "item", "formatted")
     kind = formatted.schema[id_col].dataType.simpleString()
     return map_batches(ordered.select(id_col, "formatted", "loss_start", "loss_chars"), run,
                        f"`{id_col}` {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                       "loss_sha256 string, formatted_chars bigint")
+                       "loss_sha256 string, formatted_chars bigint, n_unknown bigint")
+
+
+def unknown_records(formatted: DataFrame) -> DataFrame:
+    """Ids, places and fingerprints of the records that no mapping could format."""
+    return formatted.where("formatted IS NULL").select(*formatted.columns[:2], "fingerprint")
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:

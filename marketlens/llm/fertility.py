@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_batches, read_table, write_and_read
+from marketlens.llm.common import columns_of, map_batches, read_table, write_and_read
 from marketlens.llm.vocabularies import CACHE_WORDS, WordCache, loaded, vocabulary_path
 
 #: Least words of a text, and largest share of words in repeated five-word windows.
@@ -210,13 +210,14 @@ def judge_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
 
 def drop_poor_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Documents without those that :func:`judge_texts` rejects.
+    """Rows without those that :func:`judge_texts` rejects.
 
-    Columns stay as they are.  An id goes if any of its rows is rejected; rows
-    without an id always stay.
+    Every row is judged by its own text and language, whatever its id; columns stay as they are.
     """
-    poor = judge_texts(docs, model_file).where("not kept").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("lang", "text")
+    poor = judge_texts(docs.select(key.alias("doc_id"), "lang", "text"), model_file) \
+        .where("not kept").select(F.col("doc_id").alias("_poor")).distinct()
+    return docs.join(poor, key == F.col("_poor"), "left_anti").select(columns_of(docs))
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ kept out of the training, turns its scores into probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_batches, read_table, write_and_read
+from marketlens.llm.common import columns_of, map_batches, read_table, write_and_read
+from marketlens.session import ship_package
 
 #: Hashed features and the longest run of characters.
 FEATURE_BITS = 14
@@ -37,7 +37,6 @@ RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 0.02, 0.001
 #: Answer for texts without a letter.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 
@@ -110,7 +109,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 for a text without a letter."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         scores = _weigh(count_runs(text), self.rarity) @ self.weights
         shares = _softmax(scores / self.temperature)
@@ -215,25 +214,35 @@ def _held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
 
 
+def _train_on_two_thirds(docs: DataFrame) -> LanguageModel:
+    return train_language_model(docs.where(~_held_out()).select("doc_id", "text", "lang"))
+
+
 def identify_held_out(docs: DataFrame) -> DataFrame:
     """Train on two thirds of the documents and identify all of them.
 
     Returns doc_id, held_out (not trained on), lang_pred and score.
     """
-    model = train_language_model(docs.where(~_held_out()).select("doc_id", "text", "lang"))
-    return identify_languages(docs, model).select("doc_id", _held_out().alias("held_out"),
+    return identify_languages(docs, _train_on_two_thirds(docs)).select("doc_id", _held_out().alias("held_out"),
                                                   "lang_pred", "score")
 
 
 def drop_undetermined(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents whose language is identified with a probability of ``least_score`` or more.
+    """Rows whose language is identified with a probability of ``least_score`` or more.
 
-    Columns stay as they are.  An id goes if any of its rows is rejected; rows
-    without an id always stay.
+    Every row is judged by its own text, and columns stay as they are.  Where no text has a
+    language to learn from, nothing speaks against any row, and all stay.
     """
-    unclear = identify_held_out(docs).where(F.col("score") < least_score)
-    return docs.join(unclear.select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(docs.columns)
+    model = _train_on_two_thirds(docs)
+    if not model.languages:
+        return docs
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.predict(text.as_py())[1] for text in texts], pa.float64())
+
+    return docs.where(score("text") >= least_score).select(columns_of(docs))
 
 
 def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:

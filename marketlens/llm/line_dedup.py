@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_batches, read_table
+from marketlens.llm.common import columns_of, document_place, map_batches, read_table
 from marketlens.session import output_dir, run_id, ship_package
 
 #: Runs of one level that are merged into one of the next.
@@ -32,9 +32,6 @@ LEAST_CHARS = 10
 #: ASCII white space, which does not count at the ends of a line.
 BLANKS = b" \t\n\x0b\x0c\r"
 
-#: Place of documents without an id: after all others, as one document.
-LAST = 2 ** 63 - 1
-
 
 def line_key(line: bytes, least_chars: int) -> bytes | None:
     """128-bit hash of a line without outer blanks, A-Z as lower case; None for short lines."""
@@ -126,11 +123,11 @@ def dedup_lines(docs: DataFrame, least_chars: int = LEAST_CHARS,
     ``n_dropped``.  Lines compare without blanks at their ends and with A-Z as
     lower case; those of fewer than ``least_chars`` code points always stay.
     A NULL text counts as one empty line and stays NULL.  Rows with the same id
-    are one document; rows without an id are one document after all others.
+    are one document.  Rows without an id come after all others, in the order of a hash.
     """
     spark = docs.sparkSession
     folder = f"{output_dir(spark, 'line_dedup')}/{run_id()}"
-    place = F.coalesce("doc_id", F.lit(LAST))
+    place = document_place()
     cuts = docs.select(F.percentile_approx(
         place, [i / batches for i in range(1, batches)], 10_000)).first()[0] or []
     batch = sum((F.when(F.col("place") > cut, 1).otherwise(0) for cut in sorted(set(cuts))),
@@ -166,7 +163,7 @@ def dedup_lines(docs: DataFrame, least_chars: int = LEAST_CHARS,
                                          ("text", pa.string())]))
 
     ship_package(spark)
-    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc")
+    row = F.struct(*columns_of(docs)).alias("doc")
     found = docs.select(row, place.alias("place")).join(removed, "place", "left").select(
         "doc", keep("doc.text", "removed").alias("kept"))
     return found.select(F.col("doc").withField("text", F.col("kept.text")).alias("doc"),

@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     """Encode (doc_id, text) rows and pack them; one row per piece.
 
     Repeated rows are packed as often as they occur, and an empty table gives
-    an empty result.
+    an empty result.  Ids only name the pieces and may be missing.
     """
     count = max(1, docs.count())
     tasks = -(-count // DOCUMENTS_PER_TASK)

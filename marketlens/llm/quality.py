@@ -28,6 +28,9 @@ from marketlens.llm.common import hash_sample, map_batches, read_table
 TRAINING_ROWS = 6000
 FEATURES = 1 << 12
 
+#: Characters of a word's shape that make one feature.
+SHAPE_CHARS = 16
+
 #: Words that repetition is measured in at a time, so that it does not grow with the length.
 WINDOW_WORDS = 300
 
@@ -63,10 +66,15 @@ _MARKED = re.compile(r"[^Aa0]{2,}$|^[^Aa0]+$")
 
 
 @functools.lru_cache(100_000)
-def _shape(word: str) -> tuple[bool, int]:
-    """Whether a word of shapes is marked, and the feature of its shape without repeats."""
-    short = _RUN.sub(r"\1", word)[:16]
-    return bool(_MARKED.search(word)), xxhash.xxh32_intdigest(short) % FEATURES
+def _shape(word: str) -> tuple[bool, list[int]]:
+    """Whether a word of shapes is marked, and the features of its shape without repeats.
+
+    Every ``SHAPE_CHARS`` characters are one, so that whole lines without spaces are described.
+    """
+    short = _RUN.sub(r"\1", word)
+    return bool(_MARKED.search(word)), [
+        xxhash.xxh32_intdigest(short[i:i + SHAPE_CHARS]) % FEATURES
+        for i in range(0, len(short), SHAPE_CHARS)]
 
 
 def describe(text: str | None) -> tuple[dict[str, float], Counter]:
@@ -81,9 +89,10 @@ def describe(text: str | None) -> tuple[dict[str, float], Counter]:
     features: Counter = Counter()
     marked = 0
     for word, count in shapes.items():
-        is_marked, feature = _shape(word)
+        is_marked, parts = _shape(word)
         marked += count * is_marked
-        features[feature] += count
+        for feature in parts:
+            features[feature] += count
     last = max(0, len(words) - WINDOW_WORDS)
     size = len(words) - last
     windows = [Counter(words[start:start + size]) for start in (*range(0, last, size), last)]
@@ -155,7 +164,8 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
     ``label_score`` is the probability of a good text that follows from the
     labellers' votes, ``score`` the trained model's, and ``kept`` marks scores of
-    a half or more.  A NULL text counts as empty; an empty table gives an empty result.
+    a half or more.  A NULL text counts as empty; an empty table gives an empty result.  Ids may be
+    missing or repeated.
     """
     docs = docs.select("doc_id", "text")
 

@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_batches, read_table, write_and_read
+from marketlens.llm.common import (columns_of, document_place, map_batches, read_table,
+                                   write_and_read)
 from marketlens.llm.components import connected_components
 
 #: Number of reference fingerprints, and the generator's seed that gives them.
@@ -139,13 +140,15 @@ def near_duplicates(docs: DataFrame, words: int = 3,
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
-    """Documents without those whose group holds a smaller id.
+    """Documents without those whose group holds one that comes before them.
 
-    Columns stay as they are.  Rows with the same id count as one document,
-    and rows without an id always stay.
+    Columns stay as they are.  Documents come in the order of their ids, and those without an id
+    after all others; rows with the same id count as one document.
     """
-    extra = near_duplicates(docs, words).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    place = document_place()
+    extra = near_duplicates(docs.select(place.alias("doc_id"), "text"), words) \
+        .where("doc_id > component_id").select(F.col("doc_id").alias("_extra")).distinct()
+    return docs.join(extra, place == F.col("_extra"), "left_anti").select(columns_of(docs))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ half written.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,13 +44,20 @@ def _serialise(ids: bytes, id_bytes: int) -> bytes:
     return ids if id_bytes == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
 
 
+def _excerpt(data: bytes, id_bytes: int) -> bytes:
+    """``SAMPLE_BYTES`` from a place that a checksum chooses, or all of a short array."""
+    places = max(0, len(data) - SAMPLE_BYTES) // id_bytes + 1
+    start = zlib.crc32(data) % places * id_bytes
+    return data[start:start + SAMPLE_BYTES]
+
+
 def train_dictionary(docs: DataFrame, tokenizer_file: str, id_bytes: int) -> bytes:
     """Dictionary from the ids of about ``SAMPLE_DOCUMENTS`` texts; empty if they are too few."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded(library_encoder, tokenizer_file)
         for batch in batches:
-            samples = [_serialise(encoder.encode(text or ""), id_bytes)[:SAMPLE_BYTES]
+            samples = [_excerpt(_serialise(encoder.encode(text or ""), id_bytes), id_bytes)
                        for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(samples, pa.binary())], ["sample"])
 

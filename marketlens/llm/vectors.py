@@ -12,6 +12,7 @@ by one matrix product, and only counts and one link per vector leave a tile.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -149,8 +150,8 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93,
 
     Vectors of the same label are linked from a cosine of ``least_cosine`` on;
     no link is below it.  A vector links with nothing if its label is NULL or
-    it is NULL, zero, of a length other than the most common one, or holds a
-    NULL or a non-finite number.  Equal vectors are compared as one and count
+    it is NULL or zero, or holds a NULL or a non-finite number.  Vectors of different lengths are
+    never linked.  Equal vectors are compared as one and count
     as linked with each other.  ``kept`` marks the smallest id of a component.
     """
     rows = vectors.select("vec_id", "embedding", "label")
@@ -158,16 +159,17 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93,
         "embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(
         "embedding", lambda x: x != 0)
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    lengths = rows.where("usable").groupBy(F.size("embedding").alias("length")).count() \
-        .orderBy(F.desc("count"), "length").first()
-    rows = rows.withColumn("usable", F.col("usable") & (
-        F.size("embedding") == (lengths.length if lengths else 0)))
     high, low = F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low")
     classes = write_and_read(
         rows.where("usable").select("*", high, low).groupBy("label", "high", "low").agg(
             F.min("vec_id").alias("class_id"), F.count("*").alias("size"),
             F.min("embedding").alias("embedding")), "vector_classes")
-    links = _class_links(classes, least_cosine, tile_rows)
+    # Each embedding model gives vectors of one length, so there are few.
+    length = F.size("embedding")
+    lengths = classes.select(length.alias("length")).distinct().orderBy("length").collect()
+    parts = [found for row in lengths if (found := _class_links(
+        classes.where(length == row.length), least_cosine, tile_rows)) is not None]
+    links = functools.reduce(DataFrame.unionByName, parts) if parts else None
     if links is None:
         found = classes.select("class_id", F.lit(0).cast("long").alias("n_links"),
                                F.col("class_id").alias("root"))

@@ -61,7 +61,7 @@ def test_near_duplicates_of_odd_documents(odd_docs):
     assert next(row.fingerprint for row in found if row.doc_id == 9) % (1 << 64) == word
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 4, 4, 6, 8, 9]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [1, 4, 4, 6, 8, 9]
     assert near_duplicates(odd_docs.where("doc_id > 99")).count() == 0
 
 
@@ -81,6 +81,38 @@ def test_lines_stay_in_the_smallest_document(make_docs):
     assert dedup_lines(make_docs(*rows).where("doc_id > 99")).count() == 0
 
 
+def test_repeated_lines_against_brute_force(make_docs):
+    # Invented lines; some differ only in blanks at their ends or in the case of ASCII letters.
+    chance = random.Random(9)
+    lines = ["", "short", "a first long line", "A FIRST long line\t", " another long line", "été ÉTÉ été",
+             "ÉTÉ ÉTÉ été", "ten chars!", "\x0bten CHARS!", "nine char", *(f"line number {i}" for i in range(30))]
+    docs = [(i, "\n".join(chance.choices(lines, k=chance.randint(1, 12)))) for i in range(200)]
+    lower = {code: code + 32 for code in range(65, 91)}
+
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").translate(lower)
+
+    holders = {}
+    for doc_id, text in docs:
+        for line in text.split("\n"):
+            holders.setdefault(key(line), set()).add(doc_id)
+    expected = {doc_id: "\n".join(line for line in text.split("\n") if len(key(line)) < 10
+                                  or min(holders[key(line)]) == doc_id) for doc_id, text in docs}
+    found = dedup_lines(make_docs(*docs)).collect()
+    assert {row.doc.doc_id: row.doc.text for row in found} == expected
+    assert all(row.n_lines - row.n_dropped == (expected[row.doc.doc_id].count("\n") + 1
+                                               if expected[row.doc.doc_id] or row.n_dropped < row.n_lines
+                                               else 0) for row in found)
+
+
+def test_lines_of_documents_without_an_id(make_docs):
+    found = dedup_lines(make_docs((None, "one shared line\nfirst words"), (None, "one shared line\nmore words"),
+                                  (1, "first words\nx"))).collect()
+    texts = sorted(row.doc.text for row in found)
+    assert texts in (["first words\nx", "more words", "one shared line"],
+                     ["", "first words\nx", "one shared line\nmore words"])
+
+
 @pytest.mark.parametrize("tile_rows", [1000, 20])
 def test_vector_links_match_brute_force(spark, tile_rows):
     chance = np.random.default_rng(2)
@@ -107,6 +139,15 @@ def test_vector_links_match_brute_force(spark, tile_rows):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 907))
 
 
+def test_every_length_has_its_own_links(spark):
+    rows = [(i, [1.0, float(i), 0.5], 1) for i in range(40)] + [(100, [1.0, 2.0], 1), (101, [2.0, 4.0], 1),
+                                                                (102, [1.0, 2.0, 0.0], 1), (103, [1.0], 1)]
+    found = {row.vec_id: (row.n_links, row.component_id) for row in link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found[100] == found[101] == (1, 100) and found[103] == (0, 103)
+    assert found[102][0] > 0 and len(found) == 44
+
+
 def test_vectors_of_an_empty_table(spark):
     assert link_vectors(spark.createDataFrame(
         [], "vec_id long, embedding array<float>, label int")).count() == 0

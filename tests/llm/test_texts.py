@@ -1,7 +1,9 @@
 """Quality rules, quality classifier, languages and chat formatting."""
 
+import hashlib
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -53,6 +55,25 @@ def test_quality_rules(mixed, odd_docs):
     assert judge_texts(odd_docs.where("doc_id > 99")).count() == 0
 
 
+def test_measures_against_plain_counts(make_docs):
+    # Invented texts of few words, so that lines and runs repeat.
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(["a", "b ", "é ", "## ", "\n", "\t", "\x0b", "word ", "$|&"], k=n % 90))
+             for n in range(200)]
+    for row in judge_texts(make_docs(*enumerate(texts))).collect():
+        text = texts[row.doc_id]
+        words = re.findall("[^ \t-\r]+", text)
+        lines = text.split("\n")
+        runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(5)}
+        assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
+        assert row.n_symbols == sum(char in "#*$%&|<>" for char in text)
+        assert row.n_dup_lines == sum(line in lines[:i] and bool(re.search("[^ \t-\r]", line))
+                                      for i, line in enumerate(lines))
+        assert row.n_repeat_words == len(repeated)
+        assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
 def test_texts_of_thin_bands_are_judged(make_docs):
     # Prose made up for this test; a rare language and long texts have one spoilt with symbols.
     chance = random.Random(7)
@@ -147,8 +168,45 @@ def test_layouts_give_the_same_turns(spark):
     formatted = chat.format_records(rows, "id", "place")
     assert formatted.where("formatted is null").count() == 4
     found = chat.digest_conversations(formatted, "id", "place").collect()
-    assert len(found) == 6 and len({row.turns_sha256 for row in found}) == 1
-    assert all((row.n_turns, row.loss_chars) == (2, 5) for row in found)
+    known = [row for row in found if not row.n_unknown]
+    assert len(found) == 10 and len(known) == 6 and len({row.turns_sha256 for row in known}) == 1
+    assert all((row.n_turns, row.loss_chars) == (2, 5) for row in known)
+    assert all((row.n_turns, row.n_unknown) == (0, 1) for row in found if row not in known)
+    unknown = chat.unknown_records(formatted).collect()
+    assert sorted(row.id for row in unknown) == [6, 7, 8, 9] and all(row.fingerprint for row in unknown)
+
+
+def test_other_fields_and_empty_lists(spark):
+    # Turns made up for this test.
+    said = [("user", "Hi"), ("assistant", "Hello")]
+    messages = [{"role": "user", "content": "Hi", "id": 7}, {"role": "assistant", "content": "Hello"}]
+    turns = chat.canonical_turns
+    assert turns({"id": "x", "source": "web", "prompt": "Hi", "completion": "Hello"}) == said
+    assert turns({"messages": messages, "meta": {"lang": ["en"]}}) == said
+    assert turns({"system": "Be kind.", "messages": messages}) == [("system", "Be kind."), *said]
+    assert turns({"system": None, "prompt": "Hi", "response": "Hello"}) == said
+    assert turns({"messages": []}) == turns({"id": 1, "conversations": None}) == []
+    assert turns({"messages": "Hi"}) is turns({"prompt": "Hi"}) is turns({}) is None
+    rows = spark.createDataFrame([(1, 0, '{"messages": [], "id": 3}')], "id int, place int, record string")
+    found = chat.digest_conversations(chat.format_records(rows, "id", "place"), "id", "place").first()
+    assert (found.n_turns, found.formatted_chars, found.n_unknown) == (0, 0, 0)
+
+
+def test_conversation_digests_against_hashes_of_the_turns(spark):
+    # Turns made up for this test, with control strings of chat formats inside.
+    chance = random.Random(2)
+    rows = [(i, turn, chance.choice(["user", "assistant", "tool"]),
+             "".join(chance.choices([*chat.CONTROL_STRINGS, "\\", "é🙂", " so ", "\n"], k=turn)))
+            for i in range(30) for turn in range(chance.randint(1, 9))]
+    table = spark.createDataFrame(chance.sample(rows, len(rows)),
+                                  "conv_id long, turn long, role string, text string").repartition(5)
+    for row in chat.format_conversations(table).collect():
+        turns = [(role, text) for i, _, role, text in rows if i == row.conv_id]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert row.n_turns == len(turns) and row.loss_chars == len(learned)
+        assert row.turns_sha256 == hashlib.sha256(
+            "".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
 def test_conversations_with_missing_values(spark):
