@@ -135,3 +135,29 @@ def chronological_split(df: DataFrame, keys: list[str], pos: str = "pos",
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     cut = F.floor(n * F.lit(train_fraction))
     return df.withColumn(out, F.when(F.col(pos) <= cut, "train").otherwise("test"))
+
+
+def running_positions(df: DataFrame, order: list[Column], amount: str) -> DataFrame:
+    """Append the 1-based ``position`` in ``order``, the ``running`` sum of ``amount`` up to and
+    including the row, and its ``total``.
+
+    Rows are range partitioned; what lies before a partition follows from one small row for
+    each, so no task sees them all.  ``order`` must leave no ties.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)  # registers a checkpoint folder when none is set
+    # Range bounds come from a sample: both uses must see one and the same split.
+    ranged = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order) \
+        .withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sum"))
+    offsets = parts.select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    until = within.rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumns({"_row": F.row_number().over(within), "_until": F.sum(amount).over(until)}) \
+        .join(F.broadcast(offsets), "_part").select(
+            *df.columns, (F.col("_row") + F.col("_rows")).alias("position"),
+            (F.col("_until") + F.col("_before")).alias("running"), "total")

@@ -2,118 +2,91 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import parse_timestamp
+from marketlens.operators.risk import chance, fit_chance, group_odds, is_early
 from marketlens.session import output_dir
 from marketlens.sources.sinks import write_and_read
 from marketlens.sources.tables import MarketTables
 
-#: Share of the orders, the earliest ones, that the rates are learned from.
+#: Share of the orders, the earliest ones, that the model is learned from.
 TRAINING_SHARE = 0.7
 
-#: Orders whose weight the general rate has against the orders of one state, of one
-#: number of promised days, or of one combination of both.
-PRIOR_ORDERS = 30.0
-
 #: Longer promises count as this many days.
 LONGEST_PROMISE = 60
 
+#: What groups orders for the rates of earlier ones, and the terms of the model.
+GROUPS = ["state", "days", "seller"]
+TERMS = [*(f"{group}_odds" for group in GROUPS), "promise", "items", "sellers", "freight", "price",
+         "winter", "spring", "weekend"]
+
+
+def promised_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Delivered orders with what is known at their purchase, and whether they came late.
 
-def promised_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Delivered orders with purchase time, buyer state, promised days and lateness."""
+    Every order counts once, with or without items.  ``seller`` sold its first item.
+    """
     times = orders.select(
         "order_id", "customer_id",
         parse_timestamp("order_purchase_timestamp").alias("purchased"),
         F.to_date(parse_timestamp("order_estimated_delivery_date")).alias("promised"),
         F.to_date(parse_timestamp("order_delivered_customer_date")).alias("delivered")).na.drop(
         subset=["purchased", "promised", "delivered"])
+    baskets = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.countDistinct("seller_id").alias("sellers"),
+        F.sum("freight_value").cast("double").alias("freight"),
+        F.sum("price").cast("double").alias("price"),
+        F.min_by("seller_id", "order_item_id").alias("seller"))
     days = F.datediff("promised", F.to_date("purchased"))
+    year = 2 * math.pi * F.dayofyear("purchased") / 365.25
+
+    def size(name: str):
+        return F.ln(1 + F.greatest(F.lit(0.0), F.coalesce(F.col(name).cast("double"), F.lit(0.0)))) \
+            .alias(name)
+
     return times.join(customers.select("customer_id", F.col("customer_state").alias("state")),
-                      "customer_id", "left").select(
-        "order_id", "purchased", "state",
+                      "customer_id", "left").join(baskets, "order_id", "left").select(
+        "order_id", "purchased", "state", "seller",
         F.greatest(F.lit(-1), F.least(days, F.lit(LONGEST_PROMISE))).alias("days"),
+        F.ln(F.greatest(F.lit(0), F.least(days, F.lit(LONGEST_PROMISE))) + 1.0).alias("promise"),
+        *map(size, ("items", "sellers", "freight", "price")),
+        F.cos(year).alias("winter"), F.sin(year).alias("spring"),
+        (F.dayofweek("purchased").isin(1, 7)).cast("double").alias("weekend"),
         (F.col("delivered") > F.col("promised")).alias("late"))
 
 
-def is_early(orders: DataFrame, share: float = TRAINING_SHARE):
-    """Condition that holds for exactly the first floor(share n) orders by purchase, then id.
-
-    The last of them is found by counting per day, then per second of that day, so
-    the driver sees a calendar and one day's seconds.
-    """
-    places = orders.select("order_id", "purchased")
-    need = None
-    for part in (F.to_date("purchased"), F.col("purchased")):
-        counts = sorted((row["part"], row["count"])
-                        for row in places.groupBy(part.alias("part")).count().collect())
-        if need is None:
-            need = int(sum(count for _, count in counts) * round(share * 1000) // 1000)
-        if need == 0:
-            return F.lit(False)
-        for value, count in counts:
-            if need <= count:
-                break
-            need -= count
-        places = places.where(part == F.lit(value))
-    last = places.orderBy("order_id").limit(need).agg(F.max("order_id")).first()[0]
-    moment = F.lit(value)
-    return (F.col("purchased") < moment) | (
-        (F.col("purchased") == moment) & (F.col("order_id") <= last))
-
-
-def fit_late_rates(training: DataFrame) -> DataFrame:
-    """Late rate for every state and number of promised days.
-
-    Log-odds of state and promise add up; where a combination has orders of its own,
-    their rate takes over as they grow in number.  The table is as large as the
-    calendar of promises times the states.
-    """
-    late = F.col("late").cast("double")
-    cells = training.groupBy("state", "days").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.sum(late).alias("k"))
-    every = cells.agg(((F.sum("k") + 0.5) / (F.sum("n") + 1)).alias("base"))
-
-    def rates(column: str) -> DataFrame:
-        return cells.groupBy(column).agg(F.sum("k").alias("k"), F.sum("n").alias("n")) \
-            .crossJoin(every).select(column, _odds(_mix("k", "n", F.col("base")))
-                                     .alias(f"{column}_odds"))
-
-    grid = rates("state").crossJoin(rates("days")).crossJoin(every)
-    joint = F.col("state_odds") + F.col("days_odds") - _odds(F.col("base"))
-    known = grid.join(cells.withColumnsRenamed({"state": "s", "days": "d"}),
-                      F.col("state").eqNullSafe(F.col("s")) & (F.col("days") == F.col("d")), "left")
-    return known.select("state", "days", "base", _mix(
-        F.coalesce("k", F.lit(0.0)), F.coalesce("n", F.lit(0)), 1 / (1 + F.exp(-joint)))
-        .alias("probability"))
-
-
-def _mix(late, orders, prior):
-    late, orders = (F.col(c) if isinstance(c, str) else c for c in (late, orders))
-    return (late + PRIOR_ORDERS * prior) / (orders + PRIOR_ORDERS)
-
-
-def _odds(rate):
-    return F.ln(rate / (1 - rate))
+def with_group_odds(orders: DataFrame, training: DataFrame) -> DataFrame:
+    """Append the log-odds of lateness of each order's groups; 0 for groups not met in training."""
+    for group in GROUPS:
+        odds = group_odds(training, group, "late").withColumnRenamed(group, "_group")
+        orders = orders.join(odds, F.col(group).eqNullSafe(F.col("_group")), "left") \
+            .drop("_group").na.fill(0.0, [f"{group}_odds"])
+    return orders
 
 
 def late_delivery_risk_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Chance of lateness of the latest 30% of orders, from rates of the orders before them.
+    """Chance of lateness of the latest 30% of orders, learned from the orders before them.
 
-    The rates are kept in ``model`` beside the scored orders.
+    Rates of buyer states, promised days and sellers come from the first half of the training
+    orders when the model is fitted on the other half, so that no order explains itself; the
+    scored orders use the rates of all training orders.  The model is kept in ``model`` beside
+    the scored orders.
     """
     base = out or output_dir(spark, "late_delivery_risk")
     t = MarketTables(spark, data_dir)
     orders = write_and_read(promised_orders(t.unique("market_orders", [
         "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date",
-        "order_delivered_customer_date"]), t.raw("customers")), f"{base}/orders")
-    early = is_early(orders)
-    model = write_and_read(fit_late_rates(orders.where(early)), f"{base}/model")
-    general = model.agg(F.coalesce(F.max("base"), F.lit(0.5)).alias("general"))
-    rates = model.select(F.col("state").alias("s"), F.col("days").alias("d"), "probability")
-    scored = orders.where(~early).join(
-        rates, F.col("state").eqNullSafe(F.col("s")) & (F.col("days") == F.col("d")), "left")
-    return write_and_read(scored.crossJoin(general).select(
-        "order_id", "late", F.coalesce("probability", "general").alias("probability")),
-        f"{base}/scored")
+        "order_delivered_customer_date"]), t.raw("customers"), t.unique("order_items", [
+            "seller_id", "price", "freight_value"])), f"{base}/orders")
+    early = is_early(orders, "purchased", ["order_id"], TRAINING_SHARE)
+    first = F.xxhash64("order_id") % 2 == 0
+    training = orders.where(early)
+    model = write_and_read(fit_chance(with_group_odds(training.where(~first), training.where(first)),
+                                      TERMS, "late"), f"{base}/model")
+    scored = with_group_odds(orders.where(~early), training)
+    return write_and_read(scored.select("order_id", "late", chance(model).alias("probability")),
+                          f"{base}/scored")
