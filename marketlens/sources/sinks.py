@@ -8,6 +8,7 @@ replaced or deleted, so tables that earlier results still read stay as they are.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def input_version(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the names, sizes and times of all files under ``paths``."""
     found = []
@@ -39,21 +46,56 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet at ``path``, which must not exist yet."""
+def write_table(df: DataFrame, path: str, key: str | None = None, buckets: int = 0) -> str:
+    """Write ``df`` as Parquet at ``path``, which must not exist yet.
+
+    With ``key`` the rows are dealt to ``buckets`` files by that column and sorted by it;
+    :func:`read_buckets` joins such files without moving them.
+    """
     spark = df.sparkSession
     fs, target = _fs(spark, path)
     if fs.exists(target):
         raise FileExistsError(f"{path} exists; write to a new folder")
     parent, _, name = path.rstrip("/").rpartition("/")
     staging = f"{parent}/_staging-{run_id()}"
-    df.write.parquet(staging)
+    if key is None:
+        df.write.parquet(staging)
+    else:
+        with _catalog_name(spark) as table:
+            df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) \
+                .option("path", staging).saveAsTable(table)
     _, staged = _fs(spark, staging)
     if fs.exists(target) or not fs.rename(staged, target):
         raise OSError(f"{staging} could not be renamed to {name}")
     return path
 
 
+def read_buckets(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """The text column ``key`` of all tables below ``path`` that have ``buckets`` buckets by it.
+
+    Spark knows where each key lies, so a join on it shuffles only the other side.
+    """
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_name(spark) as table:
+        spark.sql(f"create table {table} (`{key}` string) using parquet "
+                  "options (recursiveFileLookup 'true') "
+                  f"clustered by (`{key}`) into {buckets} buckets location '{location}'")
+        return spark.table(table)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession):
+    """A name for a table on files of its own, forgotten at the end; the files stay.
+
+    Spark reads and writes buckets only through its catalog.
+    """
+    name = f"marketlens_{run_id()}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"drop table if exists {name}")
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, which cuts the lineage."""
     write_table(df, path)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from marketlens.plans import report, rfm
 from marketlens.session import shared_dir
 from marketlens.sources import loaders
+from marketlens.sources.loaders import typed_orders
 from marketlens.sources.schemas import RAW_SCHEMAS
-from marketlens.sources.sinks import is_complete, write_table
+from marketlens.sources.sinks import is_complete, read_buckets, write_table
 from marketlens.sources.tables import MarketTables
 from marketlens.streaming import orders as streams
 
@@ -35,6 +36,27 @@ def test_upsert_is_independent_of_batching(spark, sf01, scratch):
     assert _same(merged.select(*expected.columns), expected)
 
 
+def test_upsert_moves_only_the_batch(spark, odd, scratch):
+    raw = MarketTables(spark, odd).raw("market_orders").where("order_id is not null")
+    table = scratch + "/it's a table"
+    streams.upsert_orders(spark, table, raw.where("order_status <> 'delivered'"), "a", buckets=5)
+    streams.upsert_orders(spark, table, raw, "b", buckets=9)      # the table keeps its 5 buckets
+    assert streams.order_buckets(spark, table) == 5
+    merged = streams.read_order_table(spark, table)
+    assert merged.columns == typed_orders(raw).columns
+    assert merged.count() == raw.select("order_id").distinct().count()
+    known = read_buckets(spark, table + "/buckets=5", "order_id", 5)
+    batch = raw.repartition(5, "order_id").join(known.hint("merge"), "order_id", "left_anti")
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert batch.count() == 0
+    rewritten = streams.rewrite_order_table(spark, table, scratch + "/wider", buckets=7)
+    assert _same(rewritten, merged) and len(rewritten.inputFiles()) <= 7
+    streams.upsert_orders(spark, scratch + "/wider", raw, "c")
+    assert streams.read_order_table(spark, scratch + "/wider").count() == merged.count()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("marketlens_")]
+
+
 def test_stream_ingest_survives_restart(spark, sf01, scratch):
     expected = loaders.load_orders(MarketTables(spark, sf01))[0]
     once = streams.orders_stream_ingest_job(spark, sf01, out=scratch)
@@ -76,7 +98,7 @@ def test_write_table_is_complete_or_absent(spark, scratch):
 def _stop_before_rename(monkeypatch):
     """The next table is staged but never renamed, as if the job had been stopped."""
 
-    def stopped(df, path):
+    def stopped(df, path, *buckets):
         df.write.parquet(f"{path.rpartition('/')[0]}/_staging-stopped")
         monkeypatch.undo()
         raise RuntimeError("stopped")
