@@ -1,12 +1,16 @@
 """Best-fit packing of tokenised documents into sequences of a fixed length.
 
 Packing needs only the lengths of the pieces, so the texts are encoded where
-they lie and a few dozen bytes a piece travel on.  Each packing task then sees
-its pieces once and keeps a fixed number of sequences open.  The pieces arrive
-in random groups of a few thousand, the longest of a group first, which leaves
-about 0.05% of the places empty; in random order 1% stays empty.  Those are found by their free space in a bitset: the
-lowest set bit at or above a piece's length is the best fit.  When a new
-sequence would be one too many, the fullest is closed.
+they lie and a few dozen bytes a piece travel on.  A piece that fills a sequence
+is one already and stays where it is, so only one piece a document is dealt out,
+however long the documents are.
+
+Each packing task sees its pieces once and keeps a fixed number of sequences
+open.  These are found by their free space in a bitset: the lowest set bit at or
+above a piece's length is the best fit.  When a new sequence would be one too
+many, the fullest is closed.  The pieces arrive in random groups of a few
+thousand, the longest of a group first, which leaves about 0.05% of the places
+empty; in random order 1% stays empty.
 """
 
 from __future__ import annotations
@@ -20,13 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_batches, read_table
+from marketlens.llm.common import map_batches, read_table, write_and_read
 from marketlens.llm.vocabularies import library_encoder, loaded, vocabulary_path
 
-#: Documents for each packing task and for each group that it sorts by length,
+#: Pieces for each packing task and for each group that it sorts by length,
 #: and sequences that it keeps open.
-DOCUMENTS_PER_TASK = 200_000
-DOCUMENTS_PER_GROUP = 3_000
+PIECES_PER_TASK = 200_000
+PIECES_PER_GROUP = 3_000
 OPEN_SEQUENCES = 4096
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -126,14 +130,20 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     """Encode (doc_id, text) rows and pack them; one row per piece.
 
     Repeated rows are packed as often as they occur, and an empty table gives
-    an empty result.  Ids only name the pieces and may be missing.
+    an empty result.  Ids only name the pieces and may be missing.  Sequences
+    of one full piece have negative numbers.
     """
-    count = max(1, docs.count())
-    tasks = -(-count // DOCUMENTS_PER_TASK)
-    groups = -(-count // tasks // DOCUMENTS_PER_GROUP)
-    pieces = cut_documents(docs, tokenizer_file or vocabulary_path("byte_bpe_50k.json"),
-                           end_id, capacity)
-    return pack_pieces(pieces, capacity, tasks, groups)
+    pieces = write_and_read(
+        cut_documents(docs, tokenizer_file or vocabulary_path("byte_bpe_50k.json"), end_id, capacity),
+        "pieces")
+    shorter = pieces.where(F.col("length") < capacity)
+    count = max(1, shorter.count())
+    tasks = -(-count // PIECES_PER_TASK)
+    groups = -(-count // tasks // PIECES_PER_GROUP)
+    full = pieces.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    return pack_pieces(shorter, capacity, tasks, groups).unionByName(full)
 
 
 def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

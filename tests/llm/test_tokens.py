@@ -106,9 +106,9 @@ def test_store_of_no_documents(make_docs, odd_docs, scratch, spark):
 
 def test_packing_places_every_token_once(odd_docs, library):
     rows = pack_documents(odd_docs, LIBRARY, capacity=64).collect()
-    texts = {row.doc_id: row.text for row in odd_docs.collect()}
+    encoded = {row.doc_id: library(row.text) + [2] for row in odd_docs.collect()}
     for row in rows:
-        ids = (library(texts[row.doc_id]) + [2])[row.start:row.start + row.length]
+        ids = encoded[row.doc_id][row.start:row.start + row.length]
         assert len(ids) == row.length and row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         assert row.length == 64 or row.piece == 0
     sequences = {}
@@ -116,6 +116,8 @@ def test_packing_places_every_token_once(odd_docs, library):
         assert sequences.get(row.sequence_id, 0) == row.offset
         sequences[row.sequence_id] = row.offset + row.length
     assert max(sequences.values()) <= 64
+    full = [row.sequence_id for row in rows if row.length == 64]
+    assert len(full) == len(set(full)) > 1000 and max(full) < 0
     tokens = sum(len(library(row.text)) + 1 for row in odd_docs.collect())
     assert sum(sequences.values()) == tokens
     assert pack_documents(odd_docs.where("doc_id > 99"), LIBRARY).count() == 0
