@@ -57,6 +57,12 @@ def test_upsert_moves_only_the_batch(spark, odd, scratch):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("marketlens_")]
 
 
+def test_upsert_refuses_a_table_without_buckets(spark, odd, scratch):
+    write_table(spark.range(1), scratch + "/orders/batch=0")
+    with pytest.raises(ValueError, match="without buckets"):
+        streams.upsert_orders(spark, scratch + "/orders", MarketTables(spark, odd).raw("market_orders"), "1")
+
+
 def test_stream_ingest_survives_restart(spark, sf01, scratch):
     expected = loaders.load_orders(MarketTables(spark, sf01))[0]
     once = streams.orders_stream_ingest_job(spark, sf01, out=scratch)
