@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.plans import sqlparts as q
@@ -21,9 +21,10 @@ def seller_ratings(items: DataFrame, reviews: DataFrame, weight: int = GENERAL_W
     all counted ones, so that a single bad review does not put a seller last.  Sellers without
     a counted review are absent.
     """
-    sold = items.groupBy("order_id").agg(F.min("seller_id").alias("seller_id"),
-                                         F.max("seller_id").alias("other")) \
-        .where("seller_id = other").drop("other")
+    # One shuffle by order serves the distinct rows, their count and the join.
+    sold = items.select("order_id", "seller_id").dropna().repartition("order_id").distinct() \
+        .withColumn("sellers", F.count(F.lit(1)).over(Window.partitionBy("order_id"))) \
+        .where("sellers = 1").drop("sellers")
     score = F.col("review_score").cast("long")
     by_seller = reviews.where("review_score IS NOT NULL").join(sold, "order_id") \
         .groupBy("seller_id").agg(
