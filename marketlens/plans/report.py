@@ -13,7 +13,7 @@ from marketlens.plans import customers, reviews, revenue, rfm, seasonal
 from marketlens.session import output_dir
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.sources.sinks import input_version, is_complete, write_table
-from marketlens.sources.tables import MarketTables, table_path
+from marketlens.sources.tables import BucketedTables, MarketTables, table_path
 
 
 def _top_row(df: DataFrame, analysis: str, key, value: str, key_order=None) -> DataFrame:
@@ -53,23 +53,49 @@ def report_top_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_top_rows(MarketTables(spark, data_dir))
 
 
-def report_analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The analyses of the marketplace report, by name."""
+#: What the report's analyses read of the tables that most of them share, besides the keys.
+SHARED_COLUMNS = {
+    "market_orders": ["customer_id", "order_purchase_timestamp", "order_delivered_customer_date"],
+    "order_items": ["product_id", "seller_id", "price"],
+}
+
+
+def report_analyses() -> dict[str, Callable[[MarketTables], DataFrame]]:
+    """The analyses of the marketplace report that read the market tables, by name."""
+
+    def purchases(t: MarketTables) -> DataFrame:
+        return t.clean("market_orders", ["order_purchase_timestamp"])
+
+    return {
+        "top_cities": lambda t: customers.top_cities(t.clean("customers")),
+        "purchase_frequency": lambda t: customers.purchase_frequency(t.clean("customers")),
+        "daily_revenue": lambda t: revenue.daily_revenue(purchases(t),
+                                                         t.clean("order_items", ["price"])),
+        "orders_by_day_of_month": lambda t: customers.orders_by_day_of_month(purchases(t)),
+        "orders_by_hour": lambda t: customers.orders_by_hour(purchases(t)),
+        "monthly_orders": lambda t: customers.monthly_orders(purchases(t)),
+        "seller_state_revenue": revenue.seller_state_revenue,
+        "category_revenue": revenue.category_revenue,
+        "customer_state_spend": lambda t: revenue.customer_state_spend(
+            t.clean("customers"), t.clean("market_orders", ["customer_id"]),
+            t.clean("order_items", ["price"])),
+        "review_top_words": lambda t: reviews.review_top_words(
+            t.clean("order_reviews"), t.raw("stop_words"), t.raw("lexicon")),
+        "seasonal_top_products": lambda t: seasonal.seasonal_top_products(
+            t.clean("market_orders", ["order_delivered_customer_date"]),
+            t.clean("order_items", ["product_id"]), t.clean("products"),
+            t.raw("category_translation")),
+        "rfm_features": rfm.rfm_features,
+    }
+
+
+def report_follow_ups() -> dict[str, tuple[str, Callable[[MarketTables, DataFrame], DataFrame]]]:
+    """The analyses that go on from the result of another one: its name and what they do with it."""
     return {
-        "top_cities": customers.top_cities_job,
-        "purchase_frequency": customers.purchase_frequency_job,
-        "daily_revenue": revenue.daily_revenue_job,
-        "orders_by_day_of_month": customers.orders_by_day_of_month_job,
-        "orders_by_hour": customers.orders_by_hour_job,
-        "monthly_orders": customers.monthly_orders_job,
-        "seller_state_revenue": revenue.seller_state_revenue_job,
-        "category_revenue": revenue.category_revenue_job,
-        "customer_state_spend": revenue.customer_state_spend_job,
-        "state_spend_map_data": revenue.state_spend_map_data_job,
-        "review_top_words": reviews.review_top_words_job,
-        "seasonal_top_products": seasonal.seasonal_top_products_job,
-        "seasonal_category_totals": seasonal.seasonal_category_totals_job,
-        "rfm_features": rfm.rfm_features_job,
+        "state_spend_map_data": ("customer_state_spend", lambda t, spend:
+                                 revenue.state_spend_map_data(t.raw("states"), spend)),
+        "seasonal_category_totals": ("seasonal_top_products", lambda t, top:
+                                     seasonal.seasonal_category_totals(top)),
     }
 
 
@@ -79,24 +105,32 @@ def marketplace_report_run(spark: SparkSession, data_dir: str, out: str,
 
     Each folder is written atomically, so it is complete or absent; a
     restarted run skips the analyses whose folder already exists, while changed
-    input files have a version and folders of their own.  Up to
+    input files have a version and folders of their own.  Orders and items are
+    cleaned and dealt out by order once for all analyses.  Up to
     ``parallel`` analyses are submitted at once, so the many small jobs of
     the report share the cluster instead of running one after another.
     Returns one row per analysis with the number of rows of its result.
     """
-    analyses = report_analyses()
+    analyses, follow_ups = report_analyses(), report_follow_ups()
     out = f"{out.rstrip('/')}/{input_version(spark, [table_path(data_dir, t) for t in RAW_SCHEMAS])}"
 
-    def run(name: str) -> None:
-        path = f"{out}/{name}"
-        if not is_complete(spark, path):
-            write_table(analyses[name](spark, data_dir), path)
+    def missing(names) -> list[str]:
+        return [name for name in names if not is_complete(spark, f"{out}/{name}")]
+
+    first = missing(analyses)
+    t = BucketedTables(spark, data_dir, output_dir(spark, "report_tables"), SHARED_COLUMNS) \
+        if first else MarketTables(spark, data_dir)
+
+    def follow_up(name: str) -> None:
+        source, analysis = follow_ups[name]
+        write_table(analysis(t, spark.read.parquet(f"{out}/{source}")), f"{out}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(run, analyses))
+        list(pool.map(lambda name: write_table(analyses[name](t), f"{out}/{name}"), first))
+        list(pool.map(follow_up, missing(follow_ups)))
     counts = [spark.read.parquet(f"{out}/{name}")
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
-              for name in analyses]
+              for name in [*analyses, *follow_ups]]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -28,14 +28,18 @@ FEATURES = ["recency", "frequency", "monetary"]
 Z = [f + "_z" for f in FEATURES]
 
 
-def _person_orders(t: MarketTables) -> DataFrame:
-    """One row per order with at least one item: person, purchase date, item count."""
+def _person_orders(t: MarketTables, pays: DataFrame) -> DataFrame:
+    """One row per order with an item and a payment: person, purchase date, item count, ``pays``.
+
+    All that is known by order is joined before the person, so that only one row per order
+    moves to its buyer.
+    """
     orders = t.clean("market_orders", ["customer_id", "order_purchase_timestamp"]).select(
         "order_id", "customer_id",
         F.to_date(parse_timestamp("order_purchase_timestamp")).alias("date"))
     items = t.clean("order_items", []).groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))
     customers = t.clean("customers").select("customer_id", "customer_unique_id")
-    return orders.join(items, "order_id").join(customers, "customer_id")
+    return orders.join(items, "order_id").join(pays, "order_id").join(customers, "customer_id")
 
 
 def rfm_features(t: MarketTables) -> DataFrame:
@@ -47,7 +51,7 @@ def rfm_features(t: MarketTables) -> DataFrame:
     """
     pays = (t.raw("order_payments").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").alias("pay_sum")))
-    rows = _person_orders(t).join(pays, "order_id")
+    rows = _person_orders(t, pays)
     complete = F.count("date") == F.count(F.lit(1))
     return (rows.groupBy("customer_unique_id")
             .agg(F.when(complete, F.datediff(F.max("date"), F.min("date")) + 1)
@@ -82,7 +86,7 @@ def rfm_features_standard(t: MarketTables, as_of: dt.date = dt.date(2023, 9, 3))
     and each payment once."""
     pays = (t.raw("order_payments").dropDuplicates(["order_id", "payment_sequential"])
             .groupBy("order_id").agg(F.sum("payment_value").alias("pay_sum")))
-    rows = _person_orders(t).join(pays, "order_id")
+    rows = _person_orders(t, pays)
     return (rows.groupBy("customer_unique_id")
             .agg(F.datediff(F.lit(as_of), F.max("date")).cast("int").alias("recency"),
                  F.countDistinct("order_id").alias("frequency"),

@@ -26,15 +26,17 @@ def seasonal_top_products(orders: DataFrame, items: DataFrame, products: DataFra
     The season comes from the month the order was delivered; items without a
     parsed delivery date are dropped.  Products are ranked first and only
     then restricted to categories with an English name, so a season may show
-    fewer than ``n`` rows.  The rank filter is planned as a per-task group
-    limit before the shuffle, so each season's window sees only candidates.
+    fewer than ``n`` rows.  Items are counted before they meet the catalogue,
+    so that join moves one row per product and season.  The rank filter is
+    planned as a per-task group limit before the shuffle, so each season's
+    window sees only candidates.
     """
     seasons = (orders.select("order_id", season_of(F.month(
         parse_timestamp("order_delivered_customer_date"))).alias("season"))
         .where(F.col("season").isNotNull()))
     sold = (items.select("order_id", "product_id").join(seasons, "order_id")
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .groupBy("product_id", "season").agg(F.count(F.lit(1)).alias("total_sold")))
+            .groupBy("product_id", "season").agg(F.count(F.lit(1)).alias("total_sold"))
+            .join(products.select("product_id"), "product_id", "left_semi"))
     top = rank_within(sold, ["season"], [F.desc("total_sold")], n)
     english = (products.select("product_id", "product_category_name")
                .join(translation, "product_category_name")
